@@ -78,16 +78,24 @@ def flag_series(
         n.alias("_n"),
     )
     c, p, s, n = F.col(count), F.col(prev_name), F.col("_s"), F.col("_n")
-    cn = (c * n).cast("decimal(38,0)")
-    sd = s.cast("decimal(38,0)")
 
-    def times(x: float) -> Column:
-        return F.lit(Decimal(str(x))) * sd
+    def compare(x: float) -> tuple[Column, Column]:
+        # c*n against x*s exactly: x = a/b in lowest terms, so compare c*n*b with a*s.
+        a, b = Decimal(str(x)).as_integer_ratio()
+        return c * n * F.lit(b), s * F.lit(a)
+
+    def above(x: float) -> Column:
+        left, right = compare(x)
+        return left > right
+
+    def below(x: float) -> Column:
+        left, right = compare(x)
+        return left < right
 
     flag = (
-        F.when(cn > times(high), "HIGH_ANOMALY")
-        .when(cn > times(moderate), "MODERATE_ANOMALY")
-        .when(cn < times(low), "LOW_ANOMALY")
+        F.when(above(high), "HIGH_ANOMALY")
+        .when(above(moderate), "MODERATE_ANOMALY")
+        .when(below(low), "LOW_ANOMALY")
         .otherwise("NORMAL")
     )
     return staged.select(

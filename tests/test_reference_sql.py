@@ -1,0 +1,26 @@
+"""Each query that ships reference SQL gives the same rows as that SQL on DuckDB."""
+
+from __future__ import annotations
+
+import pytest
+
+from compare import as_bag, diff, duckdb_rows
+from paylake.operators import reference_sql
+from paylake.plans import catalog
+
+TABLES = ["txn_store", "txn_landing", "txn_amendments", "request_log_lines", "file_listing", "batch_manifest"]
+ORDERED = {"daily_transaction_summary", "daily_anomaly_detection", "top_users_by_amount"}
+
+
+@pytest.mark.parametrize("name", sorted(reference_sql()))
+@pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
+def test_query_matches_reference_sql(spark, request, name, folder):
+    base = request.getfixturevalue(folder)
+    sql = reference_sql()[name]
+    expected = duckdb_rows(base, sql, TABLES)
+    df = getattr(catalog, name)(spark, base)
+    actual = df.collect()
+    assert as_bag(expected) == as_bag(actual), diff(expected, actual)
+    if name in ORDERED:
+        keys = [tuple(r)[:2] for r in actual]
+        assert keys == [tuple(r)[:2] for r in expected]
