@@ -102,3 +102,15 @@ def decode_lines(df: DataFrame, line: str = "line", out: str = "_d", with_keys:
         members.append(F.when(is_object, F.col("_keys")).alias("keys"))
     helpers = ["_strict", "_isobj", "_f", "_keys"] + [f"_t_{n}" for n in wanted]
     return staged.withColumn(out, F.struct(*members)).drop(*helpers)
+
+
+def select_where(df: DataFrame, condition: Column, *columns: Column) -> DataFrame:
+    """Rows of ``df`` meeting ``condition``, projected onto ``columns``.
+
+    A plain filter would be pushed below the projections that decode each
+    line and would decode it a second time to evaluate the condition. Here
+    the condition and the projection sit in one generator, which the
+    optimizer does not push through, so each line is decoded once.
+    """
+    kept = F.array_compact(F.array(F.when(condition, F.struct(*columns))))
+    return df.select(F.inline(kept))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paylake.functions.json_lines import decode_lines
+from paylake.functions.json_lines import decode_lines, select_where
 from paylake.functions.parse import floor_hour, parse_log_timestamp, safe_share, to_day
 from paylake.operators.transactions import flag_series
 from paylake.sources.tables import LINE_KEY, distinct_lines
@@ -38,9 +38,11 @@ def _decoded(lines: DataFrame, with_keys: bool = False) -> DataFrame:
 def log_records(lines: DataFrame) -> DataFrame:
     """Typed columns of every usable line, one row per ``(file_name, line_no)``."""
     d = F.col("_d")
-    typed = _decoded(lines).filter(d["ok"]).select(
-        "file_name",
-        "line_no",
+    typed = select_where(
+        _decoded(lines),
+        d["ok"],
+        F.col("file_name"),
+        F.col("line_no"),
         parse_log_timestamp(d["timestamp_text"]).alias("timestamp"),
         d["endpoint"].alias("endpoint"),
         d["method"].alias("method"),
@@ -61,7 +63,9 @@ def parse_log_lines(lines: DataFrame) -> DataFrame:
 def malformed_log_lines(lines: DataFrame) -> DataFrame:
     """Lines that cannot be used, with their raw text and a short reason."""
     d = F.col("_d")
-    bad = _decoded(lines).filter(~d["ok"]).select("file_name", "line_no", "line", d["reason"].alias("reason"))
+    bad = select_where(
+        _decoded(lines), ~d["ok"], F.col("file_name"), F.col("line_no"), F.col("line"), d["reason"].alias("reason")
+    )
     return distinct_lines(bad)
 
 
@@ -304,7 +308,9 @@ def approx_distinct_clients_per_endpoint(records: DataFrame, lg_k: int = 16) ->
 
 def _object_lines(lines: DataFrame) -> DataFrame:
     d = F.col("_d")
-    return _decoded(lines, with_keys=True).filter(d["is_object"]).select("file_name", "line_no", d["keys"].alias("keys"))
+    return select_where(
+        _decoded(lines, with_keys=True), d["is_object"], F.col("file_name"), F.col("line_no"), d["keys"].alias("keys")
+    )
 
 
 def detect_log_columns(lines: DataFrame, sample_size: int = 100) -> DataFrame:
@@ -314,7 +320,7 @@ def detect_log_columns(lines: DataFrame, sample_size: int = 100) -> DataFrame:
     per-file limit is applied before the shuffle (window group limit), so
     no more than the sample of a file travels.
     """
-    objs = _decoded(lines).filter(F.col("_d")["is_object"]).select("file_name", "line_no", "line")
+    objs = select_where(_decoded(lines), F.col("_d")["is_object"], F.col("file_name"), F.col("line_no"), F.col("line"))
     w = Window.partitionBy("file_name").orderBy("line_no")
     head = objs.withColumn("_r", F.dense_rank().over(w)).filter(F.col("_r") <= sample_size + 1)
     keys = decode_lines(head, with_keys=True).select("file_name", F.explode(F.map_keys(F.col("_d")["keys"])).alias("column_name"))
