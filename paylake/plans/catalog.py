@@ -19,6 +19,10 @@ from paylake.operators import transactions as txnops
 from paylake.plans import jobs, tables, views
 from paylake.sources.tables import read_table, spread, table_path
 from paylake.session import work_path
+from paylake.streaming import load as stream_load
+from paylake.streaming import logs as stream_logs
+from paylake.streaming import sinks
+from paylake.streaming import transactions as stream_txn
 
 
 def _txn(spark: SparkSession, base: str) -> DataFrame:
@@ -288,3 +292,57 @@ def transactions_in_date_range(spark: SparkSession, base: str, start: str = "202
     path = _fresh(spark, "by_date")
     tables.write_by_date(_txn(spark, base), path)
     return tables.read_date_range(spark, path, start, end)
+
+
+# Streams: each runs to the end of the available input, then returns its current result.
+
+
+def _stream(spark: SparkSession, base: str, name: str) -> DataFrame:
+    schema = read_table(spark, base, name).schema
+    return sinks.table_stream(spark, base, name, schema)
+
+
+def stream_daily_transaction_summary(spark: SparkSession, base: str) -> DataFrame:
+    root = _fresh(spark, "stream_daily_summary")
+    query = stream_txn.start_daily_summary(_stream(spark, base, "txn_store"), root + "/state", root + "/checkpoint")
+    sinks.run_to_end(query)
+    return stream_txn.current_daily_summary(spark, root + "/state")
+
+
+def stream_repeat_failure_alerts(spark: SparkSession, base: str) -> DataFrame:
+    root = _fresh(spark, "stream_failure_alerts")
+    query = stream_txn.start_repeat_failure_alerts(_stream(spark, base, "txn_store"), root + "/state", root + "/checkpoint")
+    sinks.run_to_end(query)
+    return stream_txn.current_repeat_failure_alerts(spark, root + "/state")
+
+
+def stream_hourly_error_metrics(spark: SparkSession, base: str) -> DataFrame:
+    root = _fresh(spark, "stream_hourly_errors")
+    query = stream_logs.start_hourly_error_metrics(_stream(spark, base, "request_log_lines"), root + "/state", root + "/checkpoint")
+    sinks.run_to_end(query)
+    return stream_logs.current_hourly_error_metrics(spark, root + "/state")
+
+
+def stream_malformed_log_lines(spark: SparkSession, base: str) -> DataFrame:
+    root = _fresh(spark, "stream_quarantine")
+    query = stream_logs.start_malformed_log_lines(_stream(spark, base, "request_log_lines"), root + "/quarantine", root + "/checkpoint")
+    sinks.run_to_end(query)
+    return spark.read.parquet(root + "/quarantine")
+
+
+def stream_load_transactions(spark: SparkSession, base: str) -> DataFrame:
+    root = _fresh(spark, "stream_load")
+    manifest = read_table(spark, base, "batch_manifest")
+    listing = read_table(spark, base, "file_listing")
+    query = stream_load.start_stream_load(
+        spark,
+        _stream(spark, base, "txn_landing"),
+        manifest,
+        listing,
+        root + "/table",
+        root + "/outcomes",
+        root + "/checkpoint",
+        already_stored=_txn(spark, base),
+    )
+    sinks.run_to_end(query)
+    return stream_load.loaded_rows(spark, root + "/table")
