@@ -18,15 +18,13 @@ from paylake.operators import ingest, landing
 from paylake.operators import logs as logops
 from paylake.operators.transactions import daily_transaction_summary
 from paylake.plans.tables import TXN_COLUMNS, ensure_table, read_if_exists
-from paylake.session import prepare, shared_dir
+from paylake.session import cut_lineage, prepare
 
 SUMMARY_COLUMNS = ("transaction_date", "status", "transaction_count", "total_amount", "avg_amount", "unique_users")
 
 
 def _checkpointed(spark: SparkSession, df: DataFrame) -> DataFrame:
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared_dir(spark) + "/paylake-checkpoints")
-    return df.checkpoint(eager=True)
+    return cut_lineage(df)
 
 
 def load_transactions(

@@ -37,3 +37,16 @@ def shared_dir(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path below the shared folder for tables a job writes for itself."""
     return "/".join([shared_dir(spark), "paylake", *parts])
+
+
+def cut_lineage(df):
+    """Checkpoint ``df`` eagerly into the shared checkpoint folder and return the copy.
+
+    The context's checkpoint folder is set from ``spark.checkpoint.dir`` when
+    it is not set yet; a lost executor then re-reads the copy instead of
+    recomputing the whole plan.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(shared_dir(df.sparkSession) + "/paylake-checkpoints")
+    return df.checkpoint(eager=True)

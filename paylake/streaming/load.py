@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from paylake.operators import ingest
 from paylake.plans.tables import TXN_COLUMNS, read_if_exists
-from paylake.session import prepare, shared_dir
+from paylake.session import cut_lineage, prepare
 from paylake.streaming.sinks import BATCH_COLUMN
 
 PROVENANCE = ("file_name", "line_no")
@@ -54,12 +54,10 @@ def start_stream_load(
     The table keeps the stored columns plus the two provenance columns.
     """
     prepare(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared_dir(spark) + "/paylake-checkpoints")
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         stored = _stored_ids(spark, table_path, batch_id, already_stored)
-        rows = ingest.rows_to_insert(manifest, listing, batch, stored).checkpoint(eager=True)
+        rows = cut_lineage(ingest.rows_to_insert(manifest, listing, batch, stored))
         rows.select(*TXN_COLUMNS, *PROVENANCE).write.mode("overwrite").parquet(f"{table_path}/{BATCH_COLUMN}={batch_id}")
         outcomes = ingest.batch_outcomes(manifest, listing, batch)
         inserted = rows.groupBy(F.col("file_name").alias("path")).agg(F.count(F.lit(1)).alias("rows_inserted"))
