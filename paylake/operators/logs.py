@@ -241,41 +241,45 @@ def client_sessions(records: DataFrame, gap_seconds: int = 1800, block_seconds:
 
     A gap of exactly ``gap_seconds`` stays in the session. Requests are cut
     into time blocks per client, so a very busy client is sorted by many
-    tasks: inside a block a lag finds gaps, a small per-block summary
-    supplies the last time before the block and the number of sessions that
-    started earlier, and a final combinable aggregate assembles sessions
-    that span blocks.
+    tasks rather than one. Inside a block a lag finds the gaps and a running
+    count numbers the pieces of sessions the block holds; each piece is then
+    aggregated to one row (first and last time, requests, errors). With
+    blocks no longer than two gaps a block holds at most a few pieces, so a
+    client has a few rows per active block. A second, small window over a
+    client's pieces in time order joins a piece to the one before it unless
+    the gap between them is too long, and a final aggregate sums the pieces
+    of each session. The plan is a single chain of shuffles with no join.
     """
+    secs = F.unix_timestamp("timestamp")
     ev = records.filter(F.col("client").isNotNull() & F.col("timestamp").isNotNull()).select(
         "client",
         "timestamp",
         server_error(min_status).alias("_err"),
-        F.floor(F.unix_timestamp("timestamp") / block_seconds).alias("_block"),
+        F.floor(secs / block_seconds).alias("_block"),
     )
-    secs = F.unix_timestamp("timestamp")
     in_block = Window.partitionBy("client", "_block").orderBy("timestamp")
-    ev = ev.withColumn("_prev", F.lag(secs).over(in_block))
-    summary = ev.groupBy("client", "_block").agg(F.max(secs).alias("_last"))
-    blocks = Window.partitionBy("client").orderBy("_block")
-    summary = summary.select("client", "_block", F.lag("_last").over(blocks).alias("_prev_last"))
-    ev = ev.join(summary, ["client", "_block"], "left")
-    # A block's first row compares with the last time of the client's previous block.
-    prev = F.coalesce(F.col("_prev"), F.col("_prev_last"))
-    ev = ev.withColumn("_starts", (prev.isNull() | (secs - prev > gap_seconds)).cast("int"))
-    starts = ev.groupBy("client", "_block").agg(F.sum("_starts").alias("_n_starts"))
-    earlier = Window.partitionBy("client").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = starts.select("client", "_block", F.coalesce(F.sum("_n_starts").over(earlier), F.lit(0)).alias("_offset"))
-    running = Window.partitionBy("client", "_block").orderBy("timestamp", F.col("_starts").desc()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+    prev = F.lag(secs).over(in_block)
+    ev = ev.withColumn("_cut", (prev.isNotNull() & (secs - prev > gap_seconds)).cast("long"))
+    # Only the first of several equal times can follow a gap; it sorts first among them.
+    pieces_order = Window.partitionBy("client", "_block").orderBy("timestamp", F.col("_cut").desc())
+    ev = ev.withColumn("_piece", F.sum("_cut").over(pieces_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    pieces = ev.groupBy("client", "_block", "_piece").agg(
+        F.min("timestamp").alias("_start"),
+        F.max("timestamp").alias("_end"),
+        F.count(F.lit(1)).alias("_requests"),
+        F.count_if("_err").alias("_errors"),
     )
-    ev = ev.join(offsets, ["client", "_block"], "left").withColumn(
-        "_session", F.col("_offset") + F.sum("_starts").over(running)
+    by_time = Window.partitionBy("client").orderBy("_block", "_piece")
+    last_end = F.lag(F.unix_timestamp("_end")).over(by_time)
+    pieces = pieces.withColumn(
+        "_new", (last_end.isNull() | (F.unix_timestamp("_start") - last_end > gap_seconds)).cast("long")
     )
-    return ev.groupBy("client", "_session").agg(
-        F.min("timestamp").alias("session_start"),
-        F.max("timestamp").alias("session_end"),
-        F.count(F.lit(1)).alias("requests"),
-        F.count_if("_err").alias("server_errors"),
+    pieces = pieces.withColumn("_session", F.sum("_new").over(by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return pieces.groupBy("client", "_session").agg(
+        F.min("_start").alias("session_start"),
+        F.max("_end").alias("session_end"),
+        F.sum("_requests").alias("requests"),
+        F.sum("_errors").alias("server_errors"),
     ).select("client", "session_start", "session_end", "requests", "server_errors")
 
 

@@ -8,6 +8,7 @@ request log lines) may hold exact copies of a row; a line is identified by
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from paylake.session import prepare
 
@@ -24,13 +25,28 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
+def _groupable(dtype: T.DataType) -> bool:
+    if isinstance(dtype, (T.MapType, T.VariantType)):
+        return False
+    if isinstance(dtype, T.ArrayType):
+        return _groupable(dtype.elementType)
+    if isinstance(dtype, T.StructType):
+        return all(_groupable(f.dataType) for f in dtype.fields)
+    return True
+
+
 def distinct_lines(df: DataFrame, key: tuple[str, ...] = LINE_KEY) -> DataFrame:
     """One row per line key.
 
-    Copies are exact, so any survivor is right. The de-duplication is a hash
-    aggregate that drops local copies before the shuffle on the full key,
-    which spreads even a single huge file over all reducers.
+    Copies are exact, so any survivor is right. When every column can be a
+    grouping key, whole rows are de-duplicated: a hash aggregate with no
+    aggregation buffer drops local copies before the shuffle, and the
+    shuffle hashes whole rows, so even a single huge file spreads over all
+    reducers. Rows holding maps or variants fall back to keeping one row per
+    ``key``, which Spark plans as a sort-based aggregate.
     """
+    if all(_groupable(f.dataType) for f in df.schema.fields):
+        return df.distinct()
     return df.dropDuplicates(list(key))
 
 
