@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paylake.operators.landing import raw_lines, typed_values, violations
+from paylake.operators.landing import breaks_any_rule, raw_lines, typed_values
 
 TRANSACTION_KIND = "transactions"
 VERDICTS = ("ok", "too_small", "missing_or_empty")
@@ -76,18 +76,17 @@ def transaction_batches(manifest: DataFrame, listing: DataFrame, kind: str = TRA
     return batches.join(listing.select("path", "size_bytes"), "path", "left")
 
 
-def batch_outcomes(manifest: DataFrame, listing: DataFrame, landing: DataFrame, amount_rule: bool = True) -> DataFrame:
-    """Per batch path: ``lines``, ``outcome`` (loaded or refused) and the first ``reason``."""
-    batches = transaction_batches(manifest, listing)
-    lines = raw_lines(landing).groupBy(F.col("file_name").alias("path")).agg(F.count(F.lit(1)).alias("lines"))
-    invalid = violations(landing, amount_rule).select(F.col("file_name").alias("path")).distinct().withColumn("_invalid", F.lit(True))
-    joined = batches.join(lines, "path", "left").join(invalid, "path", "left")
+def _outcomes(batches: DataFrame, lines: DataFrame, amount_rule: bool) -> DataFrame:
+    per_file = lines.groupBy(F.col("file_name").alias("path")).agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(breaks_any_rule(amount_rule)).alias("_bad")
+    )
+    joined = batches.join(per_file, "path", "left")
     size, n = F.col("size_bytes"), F.coalesce(F.col("lines"), F.lit(0))
     reason = (
         F.when(size.isNull() | (size == 0), F.lit("file_missing_or_empty"))
         .when(size < F.col("min_size_kb").cast("bigint") * 1024, F.lit("file_too_small"))
         .when(n == 0, F.lit("no_rows"))
-        .when(F.coalesce(F.col("_invalid"), F.lit(False)), F.lit("invalid_rows"))
+        .when(F.coalesce(F.col("_bad"), F.lit(0)) > 0, F.lit("invalid_rows"))
     )
     return joined.select(
         "path",
@@ -97,17 +96,9 @@ def batch_outcomes(manifest: DataFrame, listing: DataFrame, landing: DataFrame,
     )
 
 
-def rows_to_insert(manifest: DataFrame, listing: DataFrame, landing: DataFrame, store: DataFrame, amount_rule: bool = True) -> DataFrame:
-    """The rows a load inserts: first line per order id of accepted batches, minus stored ids.
-
-    The earliest line per id is a ``min`` over ``(file_name, line_no, ...)``,
-    which combines map-side; the stored ids are removed with an anti join on
-    ``order_id`` against every stored row.
-    """
-    accepted = batch_outcomes(manifest, listing, landing, amount_rule).filter(F.col("outcome") == "loaded").select(
-        F.col("path").alias("file_name")
-    )
-    typed = raw_lines(landing).join(accepted, "file_name", "left_semi").select("file_name", "line_no", *typed_values())
+def _new_rows(outcomes: DataFrame, lines: DataFrame, store: DataFrame) -> DataFrame:
+    accepted = outcomes.filter(F.col("outcome") == "loaded").select(F.col("path").alias("file_name"))
+    typed = lines.join(accepted, "file_name", "left_semi").select("file_name", "line_no", *typed_values())
     first = (
         typed.groupBy("order_id")
         .agg(F.min(F.struct("file_name", "line_no", "user_id", "amount", "ts", "status")).alias("_r"))
@@ -116,11 +107,35 @@ def rows_to_insert(manifest: DataFrame, listing: DataFrame, landing: DataFrame,
     return first.join(store.select("order_id"), "order_id", "left_anti")
 
 
+def batch_outcomes(manifest: DataFrame, listing: DataFrame, landing: DataFrame, amount_rule: bool = True) -> DataFrame:
+    """Per batch path: ``lines``, ``outcome`` (loaded or refused) and the first ``reason``.
+
+    Line counts and rule checks come from one aggregate over the distinct
+    landed lines; only the per-file result meets the manifest.
+    """
+    return _outcomes(transaction_batches(manifest, listing), raw_lines(landing), amount_rule)
+
+
+def rows_to_insert(manifest: DataFrame, listing: DataFrame, landing: DataFrame, store: DataFrame, amount_rule: bool = True) -> DataFrame:
+    """The rows a load inserts: first line per order id of accepted batches, minus stored ids.
+
+    The verdicts and the rows come from the same distinct landed lines, so
+    Spark shuffles them once and reuses that exchange. The earliest line per
+    id is a ``min`` over ``(file_name, line_no, ...)``, which combines
+    map-side; the stored ids are removed with an anti join on ``order_id``
+    that reads only that column of the store.
+    """
+    lines = raw_lines(landing)
+    outcomes = _outcomes(transaction_batches(manifest, listing), lines, amount_rule)
+    return _new_rows(outcomes, lines, store)
+
+
 def batch_load_outcomes(manifest: DataFrame, listing: DataFrame, landing: DataFrame, store: DataFrame, amount_rule: bool = True) -> DataFrame:
     """Per batch: line count, loaded or refused, first reason and rows it inserts."""
-    outcomes = batch_outcomes(manifest, listing, landing, amount_rule)
+    lines = raw_lines(landing)
+    outcomes = _outcomes(transaction_batches(manifest, listing), lines, amount_rule)
     inserted = (
-        rows_to_insert(manifest, listing, landing, store, amount_rule)
+        _new_rows(outcomes, lines, store)
         .groupBy(F.col("file_name").alias("path"))
         .agg(F.count(F.lit(1)).alias("_inserted"))
     )

@@ -76,6 +76,15 @@ def rule_checks(amount_rule: bool = True) -> list[tuple[str, Column, Column]]:
     return checks
 
 
+def breaks_any_rule(amount_rule: bool = True) -> Column:
+    """True when a raw line breaks at least one table rule."""
+    conds = [cond for _, cond, _ in rule_checks(amount_rule)]
+    out = conds[0]
+    for cond in conds[1:]:
+        out = out | cond
+    return out
+
+
 def violations(landing: DataFrame, amount_rule: bool = True) -> DataFrame:
     """One row per broken rule of each distinct line: ``file_name, line_no, rule, raw_value``."""
     broken = F.array_compact(
