@@ -66,9 +66,11 @@ def apply_transaction_amendments(store: DataFrame, amendments: DataFrame) -> Dat
     ``(requested_at, amendment_id)``. The latest value is a ``max`` over a
     struct led by that order, which combines map-side, so an order with very
     many amendments stays cheap. Applying the same amendments again gives the
-    same table.
+    same table. Changes to orders that are not stored find no row in the
+    left join, so the store is read once; when the per-order changes are
+    small, adaptive execution broadcasts them and the store is not shuffled.
     """
-    accepted = _on_stored(amendments, store).filter(~(amount_breaks_rule() | status_breaks_rule()))
+    accepted = amendments.filter(~(amount_breaks_rule() | status_breaks_rule()))
     order = [F.col("requested_at"), F.col("amendment_id")]
 
     def latest(c: str) -> Column:

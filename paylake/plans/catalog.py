@@ -18,7 +18,7 @@ from paylake.operators import logs as logops
 from paylake.operators import transactions as txnops
 from paylake.plans import jobs, tables, views
 from paylake.sources.tables import read_table, spread, table_path
-from paylake.session import work_path
+from paylake.session import cut_lineage, work_path
 from paylake.streaming import load as stream_load
 from paylake.streaming import logs as stream_logs
 from paylake.streaming import sinks
@@ -145,7 +145,8 @@ def batch_load_outcomes(spark: SparkSession, base: str) -> DataFrame:
 
 def refresh_daily_summary_after_load(spark: SparkSession, base: str) -> DataFrame:
     manifest, listing, landed, store = _load_inputs(spark, base)
-    inserted = ingest.rows_to_insert(manifest, listing, landed, store)
+    # The load materialises the rows it inserts once; the refresh reads that copy.
+    inserted = cut_lineage(ingest.rows_to_insert(manifest, listing, landed, store))
     after = store.unionByName(inserted.select(*tables.TXN_COLUMNS))
     previous = txnops.daily_transaction_summary(store)
     return jobs.refreshed_summary(previous, after, inserted)
