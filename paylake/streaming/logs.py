@@ -16,12 +16,13 @@ from paylake.functions.json_lines import decode_lines, select_where
 from paylake.functions.parse import floor_hour, parse_log_timestamp
 from paylake.operators.logs import server_error
 from paylake.sources.tables import LINE_KEY
-from paylake.streaming.sinks import latest_by_key, write_batch_changes
+from paylake.streaming.sinks import keep_state_in_rocksdb, latest_by_key, write_batch_changes
 
 METRIC_KEYS = ["timestamp", "endpoint"]
 
 
 def _decoded_stream(lines: DataFrame) -> DataFrame:
+    keep_state_in_rocksdb(lines.sparkSession)
     once = lines.select("file_name", "line_no", "line").dropDuplicates(list(LINE_KEY))
     return decode_lines(once)
 

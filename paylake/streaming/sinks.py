@@ -19,6 +19,18 @@ from pyspark.sql import types as T
 from paylake.session import prepare
 
 BATCH_COLUMN = "_batch"
+ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def keep_state_in_rocksdb(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB on executor disk rather than in the JVM heap.
+
+    The stateful jobs keep a group per key with no watermark, so their state
+    grows with the data; RocksDB spills it to disk and checkpoints only the
+    changed files. The provider is fixed when a checkpoint is created, so
+    every stateful job sets it before it starts.
+    """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE)
 
 
 def table_stream(

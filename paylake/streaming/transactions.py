@@ -4,8 +4,8 @@ Both jobs keep their running state in Spark's state store under a
 checkpoint folder, so a restart resumes from the last committed offsets and
 counts every row once; changed groups go to an idempotent change sink (see
 :mod:`paylake.streaming.sinks`). There is no watermark: a late row must still
-update its day, so state is kept for every group. Give the jobs the RocksDB
-state store provider when groups number in the hundreds of millions.
+update its day, so state is kept for every group, in RocksDB (see
+:func:`paylake.streaming.sinks.keep_state_in_rocksdb`).
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from paylake.functions.parse import to_day
-from paylake.streaming.sinks import latest_by_key, write_batch_changes
+from paylake.streaming.sinks import keep_state_in_rocksdb, latest_by_key, write_batch_changes
 
 SUMMARY_KEYS = ["transaction_date", "status", "user_id"]
 ALERT_KEYS = ["as_of_date", "user_id"]
@@ -28,6 +28,7 @@ def start_daily_summary(txn: DataFrame, sink_path: str, checkpoint: str, availab
     kept one level finer, per user; :func:`current_daily_summary` folds it
     into the per-day report.
     """
+    keep_state_in_rocksdb(txn.sparkSession)
     per_user = txn.groupBy(to_day("ts").alias("transaction_date"), "status", "user_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amount")
     )
@@ -60,11 +61,16 @@ def start_repeat_failure_alerts(
     """Keep, per as-of date and user, the failures of the trailing ``days + 1`` dates.
 
     Each failure is credited to the ``days + 1`` dates whose window covers
-    it; every row also marks its own date as one that has rows. A late row
-    updates exactly the dates it belongs to.
+    it; every row also marks its own date as one that has rows. The mark
+    carries a NULL user and no failures, so it adds one group per date
+    rather than one per user and date, and merges harmlessly with failures
+    of rows without a user. A late row updates exactly the dates it belongs
+    to.
     """
+    keep_state_in_rocksdb(txn.sparkSession)
     timed = txn.filter(F.col("ts").isNotNull())
-    marks = timed.select(to_day("ts").alias("as_of_date"), "user_id", F.lit(0).alias("f"), F.lit(1).alias("seen"))
+    no_user = F.lit(None).cast(txn.schema["user_id"].dataType)
+    marks = timed.select(to_day("ts").alias("as_of_date"), no_user.alias("user_id"), F.lit(0).alias("f"), F.lit(1).alias("seen"))
     fails = timed.filter(F.col("status") == status).select(
         F.explode(F.sequence(to_day("ts"), F.date_add(to_day("ts"), days))).alias("as_of_date"),
         "user_id",
