@@ -283,8 +283,12 @@ def client_sessions(records: DataFrame, gap_seconds: int = 1800, block_seconds:
     ).select("client", "session_start", "session_end", "requests", "server_errors")
 
 
-def approx_endpoint_latency_percentiles(records: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Approximate p50, p95 and p99 latency per day and endpoint, with exact request counts."""
+def approx_endpoint_latency_percentiles(records: DataFrame, accuracy: int = 1000) -> DataFrame:
+    """Approximate p50, p95 and p99 latency per day and endpoint, with exact request counts.
+
+    The quantile summaries merge across tasks; their rank error is at most
+    ``n / accuracy`` (a tenth of a percent of the group by default).
+    """
     q = F.percentile_approx("response_time_ms", [0.5, 0.95, 0.99], accuracy)
     return (
         records.filter(F.col("response_time_ms").isNotNull() & F.col("timestamp").isNotNull())
@@ -301,8 +305,13 @@ def approx_endpoint_latency_percentiles(records: DataFrame, accuracy: int = 1000
     )
 
 
-def approx_distinct_clients_per_endpoint(records: DataFrame, lg_k: int = 16) -> DataFrame:
-    """Estimated distinct clients per day and endpoint from mergeable HLL sketches."""
+def approx_distinct_clients_per_endpoint(records: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct clients per day and endpoint from mergeable HLL sketches.
+
+    With ``lg_k = 14`` the relative standard error is about 0.8% and a full
+    sketch takes 8 KiB; small groups are kept as exact lists of hashes, so
+    a handful of clients is counted exactly.
+    """
     return (
         records.filter(F.col("client").isNotNull() & F.col("timestamp").isNotNull())
         .groupBy(to_day("timestamp").alias("day"), "endpoint")

@@ -243,23 +243,26 @@ def status_value_inventory(txn: DataFrame) -> DataFrame:
     )
 
 
-def approx_unique_users_daily(txn: DataFrame, lg_k: int = 16) -> DataFrame:
+def approx_unique_users_daily(txn: DataFrame, lg_k: int = 14) -> DataFrame:
     """Estimated distinct users per day and status from mergeable HLL sketches.
 
     Sketches combine map-side, so a hot group never needs its users in one
     place. Small groups are counted exactly (list mode of the sketch); with
-    ``lg_k = 16`` the relative standard error of large groups is about 0.4%.
+    ``lg_k = 14`` the relative standard error of large groups is about 0.8%
+    and a full sketch takes 8 KiB.
     """
     return _by_day_status(txn).groupBy("transaction_date", "status").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).alias("approx_users")
     )
 
 
-def approx_amount_quantiles_daily(txn: DataFrame, accuracy: int = 10000) -> DataFrame:
+def approx_amount_quantiles_daily(txn: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Approximate median and 95th percentile of amount per day and status.
 
     ``percentile_approx`` keeps a mergeable quantile summary per group with
-    rank error at most ``n / accuracy``.
+    rank error at most ``n / accuracy``: a tenth of a percent of the group by
+    default, while the summaries stay small enough to merge cheaply when a
+    group spans thousands of tasks.
     """
     q = F.percentile_approx("amount", [0.5, 0.95], accuracy)
     return (
