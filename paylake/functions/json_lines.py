@@ -50,13 +50,14 @@ def decode_lines(df: DataFrame, line: str = "line", out: str = "_d", with_keys:
     pair = F.size(F.try_variant_get("_doc", "$", "array<variant>")) == 2
     parts = {
         "_strict": F.coalesce(F.col("_single") & pair, F.lit(False)),
-        "_isobj": F.try_variant_get("_doc", "$[0]", "map<string,variant>").isNotNull(),
         "_f": F.try_variant_get("_doc", "$[0]", fields),
     }
     if with_keys:
         parts["_keys"] = F.try_variant_get("_doc", "$[0]", "map<string,variant>")
     staged = staged.withColumns(parts).drop("_doc", "_single")
-    staged = staged.withColumns({f"_t_{n}": F.schema_of_variant(F.col("_f")[n]) for n in wanted})
+    # Only an object casts to a struct, so the cast doubles as the object test.
+    types = {f"_t_{n}": F.schema_of_variant(F.col("_f")[n]) for n in wanted}
+    staged = staged.withColumns({"_isobj": F.col("_f").isNotNull(), **types})
 
     def kind(n: str) -> Column:
         return F.col(f"_t_{n}")
