@@ -5,9 +5,9 @@ either: CSV rows as ``file_name, line_no, <header columns as text>`` and log
 lines as ``file_name, line_no, line``.
 
 Line numbers come from the scan order. A file may be read in several
-splits; each split is numbered locally and a small per-split summary gives
-the number of lines before it, so one huge file is numbered by many tasks
-instead of one.
+splits; each split is numbered by the task reading it and a small per-split
+summary gives the number of lines before it, so one huge file is numbered by
+many tasks instead of one and no line is shuffled for its number.
 """
 
 from __future__ import annotations
@@ -15,20 +15,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paylake.session import prepare
+from paylake.session import cut_lineage, prepare
 
 REQUIRED_CSV_COLUMNS = ("order_id", "user_id", "amount", "ts", "status")
+# Largest split table joined as a broadcast: about 100 bytes a row, so at most ~100 MB.
+MAX_BROADCAST_SPLITS = 1_000_000
 
 
 def _number_lines(df: DataFrame, first_line: int) -> DataFrame:
-    """Add ``line_no`` to rows tagged with ``file_name``, ``_split`` and scan order ``_pos``."""
-    counts = df.groupBy("file_name", "_split").agg(F.count(F.lit(1)).alias("_n"))
+    """Add ``line_no`` to rows tagged with ``file_name``, ``_split`` and scan order ``_pos``.
+
+    A split is read by one task, so its rows carry consecutive ``_pos``
+    values: a row's place in its split is ``_pos`` minus the split's first
+    ``_pos``. One small aggregate gives each split its line count and first
+    ``_pos``, a window over a file's splits turns counts into offsets, and
+    the split table is materialised in the shared checkpoint folder. The
+    lines themselves are never shuffled: the split table is joined to them
+    as a broadcast when its row count, known exactly, is at most
+    ``MAX_BROADCAST_SPLITS``, and by an ordinary join otherwise.
+    """
+    splits = df.groupBy("file_name", "_split").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first_pos"))
     before = Window.partitionBy("file_name").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("file_name", "_split", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    local = F.row_number().over(Window.partitionBy("file_name", "_split").orderBy("_pos"))
-    numbered = df.withColumn("_local", local).join(offsets, ["file_name", "_split"])
-    line_no = (F.col("_offset") + F.col("_local") + (first_line - 1)).cast("bigint")
-    return numbered.withColumn("line_no", line_no).drop("_split", "_pos", "_local", "_offset")
+    offsets = cut_lineage(
+        splits.select("file_name", "_split", "_first_pos", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    )
+    if offsets.count() <= MAX_BROADCAST_SPLITS:
+        offsets = F.broadcast(offsets)
+    numbered = df.join(offsets, ["file_name", "_split"])
+    line_no = (F.col("_offset") + (F.col("_pos") - F.col("_first_pos")) + first_line).cast("bigint")
+    return numbered.withColumn("line_no", line_no).drop("_split", "_pos", "_first_pos", "_offset")
 
 
 def read_log_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
