@@ -29,7 +29,9 @@ ORDER BY transaction_date DESC NULLS FIRST, status ASC NULLS LAST
 """
 
 # Per status: each day's count against the previous row, seven rows back and
-# the mean of the current and six earlier rows, in exact decimals.
+# the mean of the current and six earlier rows, in exact decimals. The flag
+# compares c * n with s times 1.5, 1.1 and 0.8 in whole numbers (scaled by
+# ten), so a count exactly on a threshold is never rounded across it.
 DAILY_ANOMALY_DETECTION_SQL = """
 WITH daily AS (
   SELECT to_date(ts) AS transaction_date, status, count(*) AS daily_count
@@ -53,9 +55,9 @@ SELECT transaction_date, status, daily_count, prev_day_count, week_ago_count,
        CASE WHEN s > 0 THEN
          CAST(round(CAST((daily_count * n - s) * 100 AS DECIMAL(20,0))
                     / CAST(s AS DECIMAL(20,0)), 2) AS DECIMAL(20,2)) END AS pct_deviation_from_avg,
-       CASE WHEN CAST(daily_count * n AS DECIMAL(38,0)) > 1.5 * CAST(s AS DECIMAL(38,0)) THEN 'HIGH_ANOMALY'
-            WHEN CAST(daily_count * n AS DECIMAL(38,0)) > 1.1 * CAST(s AS DECIMAL(38,0)) THEN 'MODERATE_ANOMALY'
-            WHEN CAST(daily_count * n AS DECIMAL(38,0)) < 0.8 * CAST(s AS DECIMAL(38,0)) THEN 'LOW_ANOMALY'
+       CASE WHEN daily_count * n * 10 > s * 15 THEN 'HIGH_ANOMALY'
+            WHEN daily_count * n * 10 > s * 11 THEN 'MODERATE_ANOMALY'
+            WHEN daily_count * n * 10 < s * 8 THEN 'LOW_ANOMALY'
             ELSE 'NORMAL' END AS anomaly_flag
 FROM framed
 ORDER BY transaction_date DESC NULLS FIRST, status ASC NULLS LAST
