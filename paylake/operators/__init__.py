@@ -13,6 +13,6 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 
-def reference_sql() -> dict[str, str]:
+def sql_statements() -> dict[str, str]:
     """Query name -> DuckDB SQL, for every ``.sql`` file beside the operators."""
     return {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}

@@ -1,22 +1,22 @@
-"""Each query that ships reference SQL gives the same rows as that SQL on DuckDB."""
+"""Each query that ships a SQL statement of its result gives the same rows as that SQL on DuckDB."""
 
 from __future__ import annotations
 
 import pytest
 
 from compare import as_bag, diff, duckdb_rows
-from paylake.operators import reference_sql
+from paylake.operators import sql_statements
 from paylake.plans import catalog
 
 TABLES = ["txn_store", "txn_landing", "txn_amendments", "request_log_lines", "file_listing", "batch_manifest"]
 ORDERED = {"daily_transaction_summary", "daily_anomaly_detection", "top_users_by_amount"}
 
 
-@pytest.mark.parametrize("name", sorted(reference_sql()))
+@pytest.mark.parametrize("name", sorted(sql_statements()))
 @pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
-def test_query_matches_reference_sql(spark, request, name, folder):
+def test_query_matches_its_sql(spark, request, name, folder):
     base = request.getfixturevalue(folder)
-    sql = reference_sql()[name]
+    sql = sql_statements()[name]
     expected = duckdb_rows(base, sql, TABLES)
     df = getattr(catalog, name)(spark, base)
     actual = df.collect()
