@@ -9,7 +9,7 @@ from paylake.operators import sql_statements
 from paylake.plans import catalog
 
 TABLES = ["txn_store", "txn_landing", "txn_amendments", "request_log_lines", "file_listing", "batch_manifest"]
-ORDERED = {"daily_transaction_summary", "daily_anomaly_detection", "top_users_by_amount"}
+ORDERED = {"daily_transaction_summary", "daily_anomaly_detection", "top_users_by_amount", "refresh_daily_summary_after_load"}
 
 
 @pytest.mark.parametrize("name", sorted(sql_statements()))
