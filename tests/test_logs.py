@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
+import random
 
 import pyarrow.parquet as pq
 import pytest
@@ -101,3 +103,48 @@ def test_tables_match_python(spark, request, folder):
     assert as_bag(got) == as_bag(expected), diff(expected, got)
     bad = [(r.file_name, r.line_no, r.line) for r in L.malformed_log_lines(df).collect()]
     assert as_bag(bad) == as_bag(brute_logs.malformed(rows))
+
+
+def fuzz_lines(n: int, seed: int) -> list[str]:
+    """Made-up log lines: valid objects, then a share of them corrupted in typical ways."""
+    rng = random.Random(seed)
+    numbers = [500, 503.0, 200, 404, -1, 0, 1e3, 250.5, 502, None]
+    values = numbers * 4 + ["500", True, "x", [1], {"a": 1}, float("nan")]
+    times = ["2025-01-01T10:00:00Z"] * 6 + ["2025-01-01T10:00:00", "2025-01-01 10:00:00Z", "2025-13-01T10:00:00Z", 7, None]
+    out = []
+    for _ in range(n):
+        obj = {}
+        for key in ("status_code", "size_bytes", "response_time_ms"):
+            if rng.random() < 0.8:
+                obj[key] = rng.choice(values)
+        if rng.random() < 0.9:
+            obj["timestamp"] = rng.choice(times)
+        if rng.random() < 0.9:
+            obj["endpoint"] = rng.choice(["/a", "/b", "/a", "/b", "", 12, None, "/café"])
+        if rng.random() < 0.5:
+            obj["client"] = rng.choice(["c1", "c2", None, 3])
+        text = json.dumps(obj, allow_nan=True, ensure_ascii=rng.random() < 0.5)
+        kind = rng.random()
+        if kind < 0.05:
+            text = text[: rng.randrange(len(text))]
+        elif kind < 0.10:
+            text = text + rng.choice([" junk", "]", ",0]", "}", " ", "\t"])
+        elif kind < 0.13:
+            text = text.replace('"', "'")
+        elif kind < 0.16:
+            text = "[" + text + "]"
+        elif kind < 0.19 and text != "{}":
+            text = text[:-1] + ', "status_code": 1}'
+        elif kind < 0.21:
+            text = rng.choice(["", " ", "null", "42", '"s"', "NaN", "Infinity", "{}"])
+        out.append(text)
+    return out
+
+
+def test_fuzzed_lines_match_python(spark):
+    df, rows = frame(spark, fuzz_lines(3000, seed=5))
+    got = [tuple(r) for r in L.parse_log_lines(df).collect()]
+    expected = [tuple(r.values()) for r in brute_logs.records(rows)]
+    assert as_bag(got) == as_bag(expected), diff(expected, got)
+    bad = [(r.file_name, r.line_no, r.line) for r in L.malformed_log_lines(df).collect()]
+    assert as_bag(bad) == as_bag(brute_logs.malformed(rows))
