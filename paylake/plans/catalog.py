@@ -319,8 +319,9 @@ def stream_repeat_failure_alerts(spark: SparkSession, base: str) -> DataFrame:
 
 def stream_hourly_error_metrics(spark: SparkSession, base: str) -> DataFrame:
     root = _fresh(spark, "stream_hourly_errors")
-    query = stream_logs.start_hourly_error_metrics(_stream(spark, base, "request_log_lines"), root + "/state", root + "/checkpoint")
-    sinks.run_to_end(query)
+    lines = _stream(spark, base, "request_log_lines")
+    for query in stream_logs.start_log_rollup(lines, root + "/state", root + "/rejects", root + "/checkpoint"):
+        sinks.run_to_end(query)
     return stream_logs.current_hourly_error_metrics(spark, root + "/state")
 
 

@@ -91,3 +91,23 @@ def start_malformed_log_lines(lines: DataFrame, quarantine_path: str, checkpoint
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
+
+
+def start_log_rollup(
+    lines: DataFrame,
+    metrics_path: str,
+    rejects_path: str,
+    checkpoint_root: str,
+    min_status: int = 500,
+    available_now: bool = True,
+) -> list[StreamingQuery]:
+    """Start the hourly rollup and the quarantine of unusable lines over one line stream.
+
+    Each query keeps its own checkpoint below ``checkpoint_root``, so either
+    can be restarted alone; together every arriving line lands either in
+    the metrics (when usable) or in the rejects sink.
+    """
+    return [
+        start_hourly_error_metrics(lines, metrics_path, checkpoint_root + "/metrics", min_status, available_now),
+        start_malformed_log_lines(lines, rejects_path, checkpoint_root + "/rejects", available_now),
+    ]
