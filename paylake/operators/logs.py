@@ -55,6 +55,37 @@ def log_records(lines: DataFrame) -> DataFrame:
     return distinct_lines(typed)
 
 
+def triage_lines(lines: DataFrame) -> DataFrame:
+    """Every raw line decoded once, ready to be stored and split into records and rejects.
+
+    Output: ``file_name, line_no, _ok, reason``, the typed fields of
+    :data:`RECORD_COLUMNS`, and ``line``, the raw text, kept only for
+    unusable lines. Store it (for example with ``persist``) before taking
+    :func:`records_of` and :func:`rejects_of` from it, so that two outputs
+    cost one decode.
+    """
+    d = F.col("_d")
+    return _decoded(lines).select(
+        "file_name",
+        "line_no",
+        d["ok"].alias("_ok"),
+        d["reason"].alias("reason"),
+        parse_log_timestamp(d["timestamp_text"]).alias("timestamp"),
+        *[d[c].alias(c) for c in RECORD_COLUMNS if c not in ("file_name", "line_no", "timestamp")],
+        F.when(~d["ok"], F.col("line")).alias("line"),
+    )
+
+
+def records_of(triaged: DataFrame) -> DataFrame:
+    """The usable lines of :func:`triage_lines` output, as :func:`log_records` gives them."""
+    return distinct_lines(triaged.filter(F.col("_ok")).select(*RECORD_COLUMNS))
+
+
+def rejects_of(triaged: DataFrame) -> DataFrame:
+    """The unusable lines of :func:`triage_lines` output, as :func:`malformed_log_lines` gives them."""
+    return distinct_lines(triaged.filter(~F.col("_ok")).select("file_name", "line_no", "line", "reason"))
+
+
 def parse_log_lines(lines: DataFrame) -> DataFrame:
     """Decode usable lines into typed columns."""
     return log_records(lines).select(*RECORD_COLUMNS)

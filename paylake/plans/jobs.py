@@ -9,6 +9,7 @@ raw input), then writes. Only counts come back to the driver.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,13 +82,23 @@ def hourly_error_metrics(
 
     The output folder is overwritten, also when no line qualifies. Rejected
     lines are written to ``rejects_path`` (when given) and the job carries on.
+    With rejects wanted, each line is decoded once: the decoded lines are
+    kept on executor disk for the two writes, and blocks lost with an
+    executor are decoded again from their input.
     """
     prepare(spark)
-    metrics = logops.hourly_error_metrics(logops.log_records(lines), min_status)
+    triaged = None
+    if rejects_path:
+        triaged = logops.triage_lines(lines).persist(StorageLevel.DISK_ONLY)
+        records = logops.records_of(triaged)
+    else:
+        records = logops.log_records(lines)
+    metrics = logops.hourly_error_metrics(records, min_status)
     metrics.write.mode("overwrite").option("compression", "snappy").parquet(output_path)
     rejected = None
     if rejects_path:
-        logops.malformed_log_lines(lines).write.mode("overwrite").parquet(rejects_path)
+        logops.rejects_of(triaged).write.mode("overwrite").option("compression", "snappy").parquet(rejects_path)
+        triaged.unpersist()
         rejected = spark.read.parquet(rejects_path).count()
     return {"groups": spark.read.parquet(output_path).count(), "rejected_lines": rejected}
 

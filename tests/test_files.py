@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 
 from compare import as_bag, diff
 from paylake.operators import logs as L
+from paylake.plans import jobs
 from paylake.sources.files import read_csv_batches, read_log_files
 
 
@@ -74,3 +75,24 @@ def test_csv_rows_numbered_after_the_header_across_splits(spark, scratch_dir):
     assert len(got) == 3000
     assert all(r.line_no == int(r.order_id) + 2 for r in got)
     assert {r.status for r in got if r.order_id == "5"} == {'done "5"'}
+
+
+def test_log_rollup_job_from_gzip_files(spark, sf_tiny, scratch_dir):
+    os.makedirs(scratch_dir + "/in")
+    write_logs_like_table(sf_tiny, scratch_dir + "/in", compress=True)
+    lines = read_log_files(spark, scratch_dir + "/in")
+    out, rejects = scratch_dir + "/out", scratch_dir + "/rejects"
+    counts = jobs.hourly_error_metrics(spark, lines, out, rejects)
+    table = spark.read.parquet(f"{sf_tiny}/request_log_lines.parquet")
+    want = L.hourly_error_metrics(L.log_records(table)).collect()
+    have = spark.read.parquet(out).collect()
+    assert as_bag(have) == as_bag(want), diff(want, have)
+    assert counts["groups"] == len(want)
+    bad = spark.read.parquet(rejects)
+    assert counts["rejected_lines"] == bad.count() == L.malformed_log_lines(lines).count()
+    assert as_bag(bad.collect()) == as_bag(L.malformed_log_lines(lines).collect())
+    assert all(name.endswith(".snappy.parquet") for name in os.listdir(out) if name.startswith("part-"))
+    # A rerun over lines without server errors overwrites the output with an empty dataset.
+    calm = spark.createDataFrame([("f", 1, '{"status_code":200}')], "file_name string, line_no bigint, line string")
+    assert jobs.hourly_error_metrics(spark, calm, out)["groups"] == 0
+    assert spark.read.parquet(out).columns == ["timestamp", "endpoint", "count", "avg_size_bytes", "avg_response_time_ms"]
