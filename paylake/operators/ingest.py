@@ -24,6 +24,8 @@ from paylake.operators.landing import breaks_any_rule, raw_lines, typed_values
 
 TRANSACTION_KIND = "transactions"
 VERDICTS = ("ok", "too_small", "missing_or_empty")
+# Most candidate order ids broadcast to filter the store: about 16 bytes each, so ~320 MB.
+MAX_BROADCAST_IDS = 20_000_000
 
 
 def file_verdict(size: Column, min_size_kb: Column) -> Column:
@@ -96,15 +98,39 @@ def _outcomes(batches: DataFrame, lines: DataFrame, amount_rule: bool) -> DataFr
     )
 
 
-def _new_rows(outcomes: DataFrame, lines: DataFrame, store: DataFrame) -> DataFrame:
+def _first_rows(outcomes: DataFrame, lines: DataFrame) -> DataFrame:
     accepted = outcomes.filter(F.col("outcome") == "loaded").select(F.col("path").alias("file_name"))
     typed = lines.join(accepted, "file_name", "left_semi").select("file_name", "line_no", *typed_values())
-    first = (
+    return (
         typed.groupBy("order_id")
         .agg(F.min(F.struct("file_name", "line_no", "user_id", "amount", "ts", "status")).alias("_r"))
         .select("order_id", "_r.user_id", "_r.amount", "_r.ts", "_r.status", "_r.file_name", "_r.line_no")
     )
-    return first.join(store.select("order_id"), "order_id", "left_anti")
+
+
+def _new_rows(outcomes: DataFrame, lines: DataFrame, store: DataFrame) -> DataFrame:
+    return exclude_stored(_first_rows(outcomes, lines), store)
+
+
+def exclude_stored(candidates: DataFrame, store: DataFrame, broadcast_ids: bool = False) -> DataFrame:
+    """The candidate rows whose ``order_id`` the store does not hold.
+
+    With ``broadcast_ids`` the candidate ids are broadcast to filter the
+    store's ids where they are read, so a store far larger than the batch
+    is scanned (one column) but never shuffled; only the stored ids that
+    match a candidate take part in the anti join. Callers set it only when
+    the number of candidates is known and bounded.
+    """
+    stored = store.select("order_id")
+    if broadcast_ids:
+        stored = stored.join(F.broadcast(candidates.select("order_id")), "order_id", "left_semi")
+    return candidates.join(stored, "order_id", "left_anti")
+
+
+def first_rows_of_accepted_batches(manifest: DataFrame, listing: DataFrame, landing: DataFrame, amount_rule: bool = True) -> DataFrame:
+    """First line per order id of the accepted batches, before stored ids are removed."""
+    lines = raw_lines(landing)
+    return _first_rows(_outcomes(transaction_batches(manifest, listing), lines, amount_rule), lines)
 
 
 def batch_outcomes(manifest: DataFrame, listing: DataFrame, landing: DataFrame, amount_rule: bool = True) -> DataFrame:

@@ -49,7 +49,11 @@ def load_transactions(
     """
     prepare(spark)
     store = ensure_table(spark, table_path)
-    new_rows = _checkpointed(spark, ingest.rows_to_insert(manifest, listing, landed, store, amount_rule))
+    candidates = _checkpointed(spark, ingest.first_rows_of_accepted_batches(manifest, listing, landed, amount_rule))
+    # The candidates are materialised, so their count is exact: a bounded id list is
+    # broadcast to filter the store where it is read, beyond that an ordinary anti join.
+    small = candidates.count() <= ingest.MAX_BROADCAST_IDS
+    new_rows = _checkpointed(spark, ingest.exclude_stored(candidates, store, broadcast_ids=small))
     outcomes = ingest.batch_outcomes(manifest, listing, landed, amount_rule)
     per_batch = new_rows.groupBy(F.col("file_name").alias("path")).agg(F.count(F.lit(1)).alias("_inserted"))
     outcomes = _checkpointed(

@@ -57,7 +57,9 @@ def start_stream_load(
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         stored = _stored_ids(spark, table_path, batch_id, already_stored)
-        rows = cut_lineage(ingest.rows_to_insert(manifest, listing, batch, stored))
+        candidates = cut_lineage(ingest.first_rows_of_accepted_batches(manifest, listing, batch))
+        small = candidates.count() <= ingest.MAX_BROADCAST_IDS
+        rows = cut_lineage(ingest.exclude_stored(candidates, stored, broadcast_ids=small))
         rows.select(*TXN_COLUMNS, *PROVENANCE).write.mode("overwrite").parquet(f"{table_path}/{BATCH_COLUMN}={batch_id}")
         outcomes = ingest.batch_outcomes(manifest, listing, batch)
         inserted = rows.groupBy(F.col("file_name").alias("path")).agg(F.count(F.lit(1)).alias("rows_inserted"))

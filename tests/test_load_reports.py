@@ -132,3 +132,16 @@ def test_table_status(spark, folder, scratch_dir):
     assert [tuple(r) for r in tables.table_status(spark, scratch_dir + "/none").collect()] == [("absent", None)]
     spark.read.parquet(f"{folder}/txn_store.parquet").limit(0).write.parquet(scratch_dir + "/empty")
     assert [tuple(r) for r in tables.table_status(spark, scratch_dir + "/empty").collect()] == [("empty", 0)]
+
+
+def test_stored_ids_filtered_by_broadcast_candidates(spark, folder):
+    manifest, listing, landed, store = (
+        spark.read.parquet(f"{folder}/{t}.parquet") for t in ("batch_manifest", "file_listing", "txn_landing", "txn_store")
+    )
+    candidates = ingest.first_rows_of_accepted_batches(manifest, listing, landed)
+    plain = ingest.exclude_stored(candidates, store).collect()
+    filtered = ingest.exclude_stored(candidates, store, broadcast_ids=True)
+    assert as_bag(filtered.collect()) == as_bag(plain)
+    assert as_bag(plain) == as_bag(ingest.rows_to_insert(manifest, listing, landed, store).collect())
+    plan = filtered._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin [order_id" in plan and "LeftSemi" in plan
