@@ -35,26 +35,29 @@ def _decoded(lines: DataFrame, with_keys: bool = False) -> DataFrame:
     return decode_lines(lines.select("file_name", "line_no", "line"), with_keys=with_keys)
 
 
-def log_records(lines: DataFrame) -> DataFrame:
-    """Typed columns of every usable line, one row per ``(file_name, line_no)``."""
+def log_records(lines: DataFrame, columns: tuple[str, ...] = RECORD_COLUMNS) -> DataFrame:
+    """Typed columns of every usable line, one row per ``(file_name, line_no)``.
+
+    ``columns`` names the record columns a caller needs (the line key is
+    always kept); copies are dropped after that projection, so the
+    de-duplication shuffle carries only those columns.
+    """
     d = F.col("_d")
+    fields = {
+        "timestamp": parse_log_timestamp(d["timestamp_text"]),
+        **{c: d[c] for c in RECORD_COLUMNS if c not in ("file_name", "line_no", "timestamp")},
+    }
+    wanted = [c for c in RECORD_COLUMNS if c in columns and c in fields]
     typed = select_where(
-        _decoded(lines),
-        d["ok"],
-        F.col("file_name"),
-        F.col("line_no"),
-        parse_log_timestamp(d["timestamp_text"]).alias("timestamp"),
-        d["endpoint"].alias("endpoint"),
-        d["method"].alias("method"),
-        d["status_code"].alias("status_code"),
-        d["size_bytes"].alias("size_bytes"),
-        d["response_time_ms"].alias("response_time_ms"),
-        d["request_id"].alias("request_id"),
-        d["client"].alias("client"),
+        _decoded(lines), d["ok"], F.col("file_name"), F.col("line_no"), *[fields[c].alias(c) for c in wanted]
     )
     return distinct_lines(typed)
 
 
+# Record columns the hourly server-error rollup reads.
+ROLLUP_COLUMNS = ("timestamp", "endpoint", "status_code", "size_bytes", "response_time_ms")
+
+
 def triage_lines(lines: DataFrame) -> DataFrame:
     """Every raw line decoded once, ready to be stored and split into records and rejects.
 
@@ -76,9 +79,10 @@ def triage_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def records_of(triaged: DataFrame) -> DataFrame:
+def records_of(triaged: DataFrame, columns: tuple[str, ...] = RECORD_COLUMNS) -> DataFrame:
     """The usable lines of :func:`triage_lines` output, as :func:`log_records` gives them."""
-    return distinct_lines(triaged.filter(F.col("_ok")).select(*RECORD_COLUMNS))
+    keep = [c for c in RECORD_COLUMNS if c in ("file_name", "line_no") or c in columns]
+    return distinct_lines(triaged.filter(F.col("_ok")).select(*keep))
 
 
 def rejects_of(triaged: DataFrame) -> DataFrame:

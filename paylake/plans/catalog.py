@@ -191,7 +191,7 @@ def late_transactions(spark: SparkSession, base: str) -> DataFrame:
 
 
 def hourly_error_metrics(spark: SparkSession, base: str) -> DataFrame:
-    return logops.hourly_error_metrics(_records(spark, base))
+    return logops.hourly_error_metrics(logops.log_records(_lines(spark, base), logops.ROLLUP_COLUMNS))
 
 
 def parse_log_lines(spark: SparkSession, base: str) -> DataFrame:

@@ -94,9 +94,9 @@ def hourly_error_metrics(
     triaged = None
     if rejects_path:
         triaged = logops.triage_lines(lines).persist(StorageLevel.DISK_ONLY)
-        records = logops.records_of(triaged)
+        records = logops.records_of(triaged, logops.ROLLUP_COLUMNS)
     else:
-        records = logops.log_records(lines)
+        records = logops.log_records(lines, logops.ROLLUP_COLUMNS)
     metrics = logops.hourly_error_metrics(records, min_status)
     metrics.write.mode("overwrite").option("compression", "snappy").parquet(output_path)
     rejected = None
