@@ -29,8 +29,9 @@ def _txn(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "txn_store")
 
 
-def _records(spark: SparkSession, base: str) -> DataFrame:
-    return logops.log_records(_lines(spark, base))
+def _records(spark: SparkSession, base: str, *columns: str) -> DataFrame:
+    """Usable log records carrying only ``columns`` (all record columns when none are named)."""
+    return logops.log_records(_lines(spark, base), columns or logops.RECORD_COLUMNS)
 
 
 def _lines(spark: SparkSession, base: str) -> DataFrame:
@@ -215,35 +216,35 @@ def conform_log_records(spark: SparkSession, base: str) -> DataFrame:
 
 
 def hourly_status_class_counts(spark: SparkSession, base: str) -> DataFrame:
-    return logops.hourly_status_class_counts(_records(spark, base))
+    return logops.hourly_status_class_counts(_records(spark, base, "timestamp", "endpoint", "status_code"))
 
 
 def hourly_error_rate(spark: SparkSession, base: str) -> DataFrame:
-    return logops.hourly_error_rate(_records(spark, base))
+    return logops.hourly_error_rate(_records(spark, base, "timestamp", "endpoint", "status_code"))
 
 
 def endpoint_daily_summary(spark: SparkSession, base: str) -> DataFrame:
-    return logops.endpoint_daily_summary(_records(spark, base))
+    return logops.endpoint_daily_summary(_records(spark, base, "timestamp", "endpoint", "status_code", "size_bytes", "response_time_ms"))
 
 
 def top_error_endpoints_daily(spark: SparkSession, base: str) -> DataFrame:
-    return logops.top_error_endpoints_daily(_records(spark, base))
+    return logops.top_error_endpoints_daily(_records(spark, base, "timestamp", "endpoint", "status_code"))
 
 
 def daily_error_anomalies(spark: SparkSession, base: str) -> DataFrame:
-    return logops.daily_error_anomalies(_records(spark, base))
+    return logops.daily_error_anomalies(_records(spark, base, "timestamp", "endpoint", "status_code"))
 
 
 def slowest_server_errors(spark: SparkSession, base: str) -> DataFrame:
-    return logops.slowest_server_errors(_records(spark, base))
+    return logops.slowest_server_errors(_records(spark, base, "endpoint", "status_code", "response_time_ms"))
 
 
 def late_log_lines(spark: SparkSession, base: str) -> DataFrame:
-    return logops.late_log_lines(_records(spark, base))
+    return logops.late_log_lines(_records(spark, base, "timestamp"))
 
 
 def duplicate_log_requests(spark: SparkSession, base: str) -> DataFrame:
-    return logops.duplicate_log_requests(_records(spark, base))
+    return logops.duplicate_log_requests(_records(spark, base, "request_id"))
 
 
 def hourly_error_metrics_by_request(spark: SparkSession, base: str) -> DataFrame:
@@ -251,19 +252,19 @@ def hourly_error_metrics_by_request(spark: SparkSession, base: str) -> DataFrame
 
 
 def error_metrics_by_host(spark: SparkSession, base: str) -> DataFrame:
-    return logops.error_metrics_by_host(_records(spark, base))
+    return logops.error_metrics_by_host(_records(spark, base, "timestamp", "status_code"))
 
 
 def client_sessions(spark: SparkSession, base: str) -> DataFrame:
-    return logops.client_sessions(_records(spark, base))
+    return logops.client_sessions(_records(spark, base, "timestamp", "status_code", "client"))
 
 
 def approx_endpoint_latency_percentiles(spark: SparkSession, base: str) -> DataFrame:
-    return logops.approx_endpoint_latency_percentiles(_records(spark, base))
+    return logops.approx_endpoint_latency_percentiles(_records(spark, base, "timestamp", "endpoint", "response_time_ms"))
 
 
 def approx_distinct_clients_per_endpoint(spark: SparkSession, base: str) -> DataFrame:
-    return logops.approx_distinct_clients_per_endpoint(_records(spark, base))
+    return logops.approx_distinct_clients_per_endpoint(_records(spark, base, "timestamp", "endpoint", "client"))
 
 
 # Views and layouts (these write).
