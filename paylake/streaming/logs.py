@@ -16,7 +16,7 @@ from paylake.functions.json_lines import decode_lines, select_where
 from paylake.functions.parse import floor_hour, parse_log_timestamp
 from paylake.operators.logs import server_error
 from paylake.sources.tables import LINE_KEY
-from paylake.streaming.sinks import keep_state_in_rocksdb, latest_by_key, write_batch_changes
+from paylake.streaming.sinks import COMPACT_EVERY, keep_state_in_rocksdb, latest_by_key, write_batch_changes
 
 METRIC_KEYS = ["timestamp", "endpoint"]
 
@@ -28,7 +28,12 @@ def _decoded_stream(lines: DataFrame) -> DataFrame:
 
 
 def start_hourly_error_metrics(
-    lines: DataFrame, sink_path: str, checkpoint: str, min_status: int = 500, available_now: bool = True
+    lines: DataFrame,
+    sink_path: str,
+    checkpoint: str,
+    min_status: int = 500,
+    available_now: bool = True,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Keep count and measure sums per hour and endpoint of server errors current."""
     d = F.col("_d")
@@ -55,7 +60,7 @@ def start_hourly_error_metrics(
     writer = (
         sums.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(write_batch_changes(sink_path))
+        .foreachBatch(write_batch_changes(sink_path, METRIC_KEYS, compact_every))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

@@ -16,9 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from paylake.session import prepare
+from paylake.plans.tables import read_if_exists
+from paylake.session import cut_lineage, prepare
 
 BATCH_COLUMN = "_batch"
+# Hidden folder (leading underscore, no "=") listing the batch ids that hold snapshots.
+SNAPSHOTS = "_snapshots"
+# Micro-batches between snapshots of a change sink.
+COMPACT_EVERY = 50
 ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -53,23 +58,63 @@ def table_stream(
     return reader.parquet(folder)
 
 
-def write_batch_changes(sink_path: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function storing each micro-batch's rows under its batch id."""
+def write_batch_changes(
+    sink_path: str, keys: list[str] | None = None, compact_every: int | None = None
+) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function storing each micro-batch's rows under its batch id.
+
+    With ``keys`` and ``compact_every``, every ``compact_every``-th
+    micro-batch writes a snapshot instead: the newest value of every key so
+    far, read from the folders since the previous snapshot plus the batch's
+    own rows. Readers then start from the newest snapshot, so reading the
+    current result costs the changes since it, not the whole history. A
+    replayed snapshot batch reads the same earlier folders and writes the
+    same snapshot again.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink_path}/{BATCH_COLUMN}={batch_id}")
+        target = f"{sink_path}/{BATCH_COLUMN}={batch_id}"
+        if not (keys and compact_every and batch_id > 0 and batch_id % compact_every == 0):
+            batch.write.mode("overwrite").parquet(target)
+            return
+        spark = batch.sparkSession
+        current = batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("int"))
+        earlier = _changes(spark, sink_path, below=batch_id)
+        changes = current if earlier is None else earlier.unionByName(current)
+        snapshot = cut_lineage(_latest(changes, keys))
+        snapshot.write.mode("overwrite").parquet(target)
+        spark.createDataFrame([(batch_id,)], "snapshot bigint").write.mode("append").parquet(f"{sink_path}/{SNAPSHOTS}")
 
     return write
 
 
-def latest_by_key(spark: SparkSession, sink_path: str, keys: list[str]) -> DataFrame:
-    """The newest stored version of every key in a change sink."""
-    changes = spark.read.parquet(sink_path)
+def _changes(spark: SparkSession, sink_path: str, below: int | None = None) -> DataFrame | None:
+    """Change rows from the newest snapshot on; with ``below``, only batches before it."""
+    changes = read_if_exists(spark, sink_path)
+    if changes is None:
+        return None
+    marks = read_if_exists(spark, f"{sink_path}/{SNAPSHOTS}")
+    if below is not None:
+        changes = changes.filter(F.col(BATCH_COLUMN) < below)
+        if marks is not None:
+            marks = marks.filter(F.col("snapshot") < below)
+    snapshot = None if marks is None else marks.agg(F.max("snapshot")).first()[0]
+    if snapshot is not None:
+        changes = changes.filter(F.col(BATCH_COLUMN) >= snapshot)
+    return changes
+
+
+def _latest(changes: DataFrame, keys: list[str]) -> DataFrame:
     values = [c for c in changes.columns if c not in keys and c != BATCH_COLUMN]
     latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_v"))
     return latest.select(*keys, *[F.col("_v")[c].alias(c) for c in values])
 
 
+def latest_by_key(spark: SparkSession, sink_path: str, keys: list[str]) -> DataFrame:
+    """The newest stored version of every key in a change sink."""
+    return _latest(_changes(spark, sink_path), keys)
+
+
 def run_to_end(query) -> None:
     """Wait for an available-now query and surface its failure."""
     query.awaitTermination()

@@ -15,13 +15,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from paylake.functions.parse import to_day
-from paylake.streaming.sinks import keep_state_in_rocksdb, latest_by_key, write_batch_changes
+from paylake.streaming.sinks import COMPACT_EVERY, keep_state_in_rocksdb, latest_by_key, write_batch_changes
 
 SUMMARY_KEYS = ["transaction_date", "status", "user_id"]
 ALERT_KEYS = ["as_of_date", "user_id"]
 
 
-def start_daily_summary(txn: DataFrame, sink_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def start_daily_summary(
+    txn: DataFrame, sink_path: str, checkpoint: str, available_now: bool = True, compact_every: int = COMPACT_EVERY
+) -> StreamingQuery:
     """Keep per (day, status, user) counts and sums current in ``sink_path``.
 
     Distinct users cannot be counted by one streaming aggregate, so state is
@@ -35,7 +37,7 @@ def start_daily_summary(txn: DataFrame, sink_path: str, checkpoint: str, availab
     writer = (
         per_user.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(write_batch_changes(sink_path))
+        .foreachBatch(write_batch_changes(sink_path, SUMMARY_KEYS, compact_every))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -56,7 +58,13 @@ def current_daily_summary(spark: SparkSession, sink_path: str) -> DataFrame:
 
 
 def start_repeat_failure_alerts(
-    txn: DataFrame, sink_path: str, checkpoint: str, status: str = "failed", days: int = 7, available_now: bool = True
+    txn: DataFrame,
+    sink_path: str,
+    checkpoint: str,
+    status: str = "failed",
+    days: int = 7,
+    available_now: bool = True,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Keep, per as-of date and user, the failures of the trailing ``days + 1`` dates.
 
@@ -83,7 +91,7 @@ def start_repeat_failure_alerts(
     writer = (
         counts.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(write_batch_changes(sink_path))
+        .foreachBatch(write_batch_changes(sink_path, ALERT_KEYS, compact_every))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
