@@ -127,6 +127,16 @@ def exclude_stored(candidates: DataFrame, store: DataFrame, broadcast_ids: bool
     return candidates.join(stored, "order_id", "left_anti")
 
 
+def outcomes_of_lines(manifest: DataFrame, listing: DataFrame, lines: DataFrame, amount_rule: bool = True) -> DataFrame:
+    """:func:`batch_outcomes` over landed lines already made distinct by ``raw_lines``."""
+    return _outcomes(transaction_batches(manifest, listing), lines, amount_rule)
+
+
+def first_rows_of_lines(outcomes: DataFrame, lines: DataFrame) -> DataFrame:
+    """First line per order id of the batches ``outcomes`` accepts, from distinct landed lines."""
+    return _first_rows(outcomes, lines)
+
+
 def first_rows_of_accepted_batches(manifest: DataFrame, listing: DataFrame, landing: DataFrame, amount_rule: bool = True) -> DataFrame:
     """First line per order id of the accepted batches, before stored ids are removed."""
     lines = raw_lines(landing)

@@ -87,6 +87,11 @@ def breaks_any_rule(amount_rule: bool = True) -> Column:
 
 def violations(landing: DataFrame, amount_rule: bool = True) -> DataFrame:
     """One row per broken rule of each distinct line: ``file_name, line_no, rule, raw_value``."""
+    return violations_of_lines(raw_lines(landing), amount_rule)
+
+
+def violations_of_lines(lines: DataFrame, amount_rule: bool = True) -> DataFrame:
+    """:func:`violations` over lines already made distinct by :func:`raw_lines`."""
     broken = F.array_compact(
         F.array(
             *[
@@ -95,8 +100,8 @@ def violations(landing: DataFrame, amount_rule: bool = True) -> DataFrame:
             ]
         )
     )
-    lines = raw_lines(landing).select("file_name", "line_no", broken.alias("_broken"))
-    return lines.select("file_name", "line_no", F.explode("_broken").alias("_v")).select(
+    flagged = lines.select("file_name", "line_no", broken.alias("_broken"))
+    return flagged.select("file_name", "line_no", F.explode("_broken").alias("_v")).select(
         "file_name", "line_no", "_v.rule", "_v.raw_value"
     )
 

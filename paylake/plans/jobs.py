@@ -49,21 +49,25 @@ def load_transactions(
     """
     prepare(spark)
     store = ensure_table(spark, table_path)
-    candidates = _checkpointed(spark, ingest.first_rows_of_accepted_batches(manifest, listing, landed, amount_rule))
+    # The distinct landed lines feed the verdicts, the candidate rows and the quarantine;
+    # they are kept on executor disk so the landing is read and shuffled once.
+    lines = landing.raw_lines(landed).persist(StorageLevel.DISK_ONLY)
+    verdicts = _checkpointed(spark, ingest.outcomes_of_lines(manifest, listing, lines, amount_rule))
+    candidates = _checkpointed(spark, ingest.first_rows_of_lines(verdicts, lines))
     # The candidates are materialised, so their count is exact: a bounded id list is
     # broadcast to filter the store where it is read, beyond that an ordinary anti join.
     small = candidates.count() <= ingest.MAX_BROADCAST_IDS
     new_rows = _checkpointed(spark, ingest.exclude_stored(candidates, store, broadcast_ids=small))
-    outcomes = ingest.batch_outcomes(manifest, listing, landed, amount_rule)
     per_batch = new_rows.groupBy(F.col("file_name").alias("path")).agg(F.count(F.lit(1)).alias("_inserted"))
     outcomes = _checkpointed(
         spark,
-        outcomes.join(per_batch, "path", "left").withColumn(
+        verdicts.join(per_batch, "path", "left").withColumn(
             "rows_inserted", F.coalesce(F.col("_inserted"), F.lit(0)).cast("bigint")
         ).drop("_inserted"),
     )
     if quarantine_path:
-        landing.violations(landed, amount_rule).write.mode("overwrite").parquet(quarantine_path)
+        landing.violations_of_lines(lines, amount_rule).write.mode("overwrite").parquet(quarantine_path)
+    lines.unpersist()
     if outcomes_path:
         outcomes.write.mode("overwrite").parquet(outcomes_path)
     new_rows.select(*TXN_COLUMNS).write.mode("append").parquet(table_path)
