@@ -22,15 +22,15 @@ def prepare(spark: SparkSession) -> SparkSession:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    Raises when neither is set: on a cluster a machine-local folder would be
-    wrong, so the caller has to name one.
+    Read from ``spark.checkpoint.dir``, else the context's checkpoint folder.
+    When neither is set, a folder below the warehouse, which executors share
+    as well.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    if not value:
-        value = spark.sparkContext.getCheckpointDir()
-    if not value:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+    value = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+        or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+    )
     return value.rstrip("/")
 
 
