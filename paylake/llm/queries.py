@@ -7,11 +7,25 @@ one row for each document or page, with digests in place of long results.
 from __future__ import annotations
 
 import os
+import secrets
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylake.llm import decontaminate, exact_dedup, language, sentencepiece_bpe, simhash
+from paylake.llm import (
+    chat_repair,
+    decontaminate,
+    exact_dedup,
+    language,
+    main_text,
+    secret_ledger,
+    sentencepiece_bpe,
+    simhash,
+    surrogates,
+    token_shards,
+)
+from paylake.session import work_path
 from paylake.sources.tables import read_table, spread
 
 HELD_OUT_FOLDS = 5
@@ -66,3 +80,52 @@ def document_languages(spark: SparkSession, base: str) -> DataFrame:
     fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % HELD_OUT_FOLDS
     found = language.identify_languages(docs, docs.filter(fold != 0))
     return found.select("doc_id", (fold == 0).alias("held_out"), F.coalesce("lang_pred", F.lit(language.UNKNOWN)).alias("lang_pred"), "score")
+
+
+def page_texts(spark: SparkSession, base: str) -> DataFrame:
+    """The main text of every page."""
+    found = main_text.extract_main_text(spread(read_table(spark, base, "pages")))
+    return found.withColumn("n_chars", F.char_length("text").cast("bigint"))
+
+
+def document_secrets(spark: SparkSession, base: str) -> DataFrame:
+    """Secrets in every document, found by a first scan into a new ledger."""
+    found = secret_ledger.scan(_documents(spark, base), work_path(spark, "secrets", uuid.uuid4().hex))
+    basic = ("assign", "access", "hex")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("spans", lambda s: s.kind.isin(*kinds))
+
+    return found.select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}") for kind in basic),
+        F.sha2(listed(of_kind(*basic)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def stored_tokens(spark: SparkSession, base: str) -> DataFrame:
+    """Write every document's token ids to compressed files and read them back."""
+    path = work_path(spark, "tokens", uuid.uuid4().hex)
+    with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as file:
+        token_shards.write_token_files(read_table(spark, base, "documents"), path, file.read())
+    tokens = (F.octet_length("ids") / 4).cast("bigint")
+    return token_shards.read_token_files(spark, path).select("doc_id", "start", tokens.alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def anonymised_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Every document with its personal data replaced.
+
+    The key comes from the session setting ``paylake.surrogates.key``. Without
+    one, a new key makes surrogates that no other run repeats.
+    """
+    key = spark.conf.get("paylake.surrogates.key", None) or secrets.token_hex(16)
+    return surrogates.replace_personal_data(_documents(spark, base), key)
+
+
+def training_conversations(spark: SparkSession, base: str) -> DataFrame:
+    """Every conversation with its roles in legal order, as training text."""
+    return chat_repair.format_conversations(read_table(spark, base, "conversations"))
