@@ -7,12 +7,13 @@ token found there is the answer. Whether two tokens can stand side by side
 follows from undoing their merges. Reading the table backwards gives the ids.
 This takes time in proportion to the length of a text, also without spaces.
 
-Pieces never reach across a space except for runs of spaces, so a text is
-encoded word by word, and a task remembers the words it has met.
+Pieces never reach over the end of a word, and only runs of spaces join, so a
+text is encoded word by word, and a task remembers the words it has met.
 """
 
 from __future__ import annotations
 
+import gc
 import math
 import re
 from array import array
@@ -28,10 +29,11 @@ from sentencepiece import sentencepiece_model_pb2 as model_format
 
 SPACE = "▁"
 #: Words that a task remembers, and the length up to which it does.
-REMEMBERED, LONGEST = 400_000, 40
+REMEMBERED, LONGEST = 700_000, 40
 
 _NORMAL = 1
-_PARTS = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
+#: Letters, other characters, spaces and line breaks: no piece has two of them, but for spaces in front.
+_PARTS = re.compile(f"{SPACE}*(?:[^\\W\\d_²³¹]+|(?:(?![{SPACE}\n])[\\W\\d_²³¹])+)|{SPACE}+|\n")
 
 
 class Encoder:
@@ -50,19 +52,19 @@ class Encoder:
         self.begin, self.end = trainer.bos_id, trainer.eos_id
         self.ids = {p.piece: i for i, p in enumerate(proto.pieces) if p.type == _NORMAL}
         self.bytes_at = next(i for i, p in enumerate(proto.pieces) if p.piece == "<0x00>")
-        if any(SPACE in piece.lstrip(SPACE) or piece.lstrip(SPACE) and piece.startswith(SPACE * 2) for piece in self.ids):
-            raise ValueError("the model has pieces that reach over a space")
+        if any(len(_PARTS.findall(piece)) > 1 or piece.strip(SPACE) and piece.startswith(SPACE * 2) for piece in self.ids):
+            raise ValueError("the model has pieces that reach over the end of a word")
         if any(char not in self.ids or char == "\n" for piece in self.ids for char in piece):
             raise ValueError("the model has pieces of characters that it lacks")
         self.runs = {piece for piece in self.ids if not piece.strip(SPACE)}
         self._learn_merges({p.piece: p.score for p in proto.pieces if p.piece in self.ids and p.piece not in self.runs or p.piece == SPACE})
+        self.packed = {piece: array("I", [i]).tobytes() for piece, i in self.ids.items()}
         self.known: dict[str, bytes] = {}
 
     def _learn_merges(self, scores: dict[str, float]) -> None:
         """When each piece is merged, from which two parts; pieces that no merge reaches are left out."""
         self.made = {piece: 0 for piece in scores if len(piece) == 1}
         self.parts: dict[str, tuple[str, str]] = {}
-        self.fits: dict[tuple[str, str], bool] = {}
         order = sorted((piece for piece in scores if len(piece) > 1), key=lambda piece: -scores[piece])
         later = {piece: i + 1 for i, piece in enumerate(order)}
         self.when = later | self.made
@@ -74,7 +76,7 @@ class Encoder:
                     break
         self.automaton = ahocorasick.Automaton()
         for piece in self.made:
-            self.automaton.add_word(piece, piece)
+            self.automaton.add_word(piece, (len(piece), piece, {}))  # the last: which pieces it fits behind
         self.automaton.make_automaton()
 
     def _stay_apart(self, left: str, right: str, until: float = math.inf) -> bool:
@@ -97,23 +99,24 @@ class Encoder:
     def _pieces(self, word: str) -> list[str]:
         """The pieces of a text without runs of spaces; characters that the model lacks stand alone."""
         last: list[str | None] = [None] * (len(word) + 1)
-        fits = self.fits
-        for end, piece in self.automaton.iter(word):
-            if last[end + 1] is None:
-                before = last[end + 1 - len(piece)]
+        for end, (size, piece, fits) in self.automaton.iter(word):
+            end += 1
+            if last[end] is None:
+                before = last[end - size]
                 if before is not None:
-                    fit = fits.get((before, piece))
+                    fit = fits.get(before)
                     if fit is None:
-                        fit = fits[before, piece] = self._stay_apart(before, piece)
+                        fit = fits[before] = self._stay_apart(before, piece)
                     if not fit:
                         continue
-                last[end + 1] = piece
+                last[end] = piece
         found, at = [], len(word)
         while at:
             piece = last[at] or word[at - 1]
             found.append(piece)
             at -= len(piece)
-        return found[::-1]
+        found.reverse()
+        return found
 
     def _spaces(self, count: int) -> list[str]:
         """Runs of spaces merge last, always the leftmost pair that the model has."""
@@ -125,13 +128,11 @@ class Encoder:
         return done
 
     def _pack(self, pieces: Iterable[str]) -> bytes:
-        ids = array("I")
-        for piece in pieces:
-            if piece in self.ids:
-                ids.append(self.ids[piece])
-            else:
-                ids.extend(self.bytes_at + byte for byte in piece.encode())
-        return ids.tobytes()
+        return b"".join([self.packed.get(piece) or self._bytes(piece) for piece in pieces])
+
+    def _bytes(self, char: str) -> bytes:
+        """A character that the model lacks, as one id for each of its bytes."""
+        return array("I", [self.bytes_at + byte for byte in char.encode()]).tobytes()
 
     def _part(self, part: str) -> bytes:
         packed = self.known.get(part)
@@ -151,8 +152,6 @@ class Encoder:
         """The ids of a text with begin and end, as little-endian unsigned 32-bit integers."""
         if len(self.known) > REMEMBERED:
             self.known = {}
-        if len(self.fits) > REMEMBERED:
-            self.fits = {}
         body = b""
         if text:
             body = b"".join(map(self._part, _PARTS.findall(SPACE + text.replace(" ", SPACE))))
@@ -161,8 +160,10 @@ class Encoder:
 
 @lru_cache(maxsize=1)
 def _encoder(model: bytes) -> Encoder:
-    """Built once in the life of a Python worker."""
-    return Encoder(model)
+    """Built once in the life of a Python worker; its tables are no garbage to look through."""
+    encoder = Encoder(model)
+    gc.freeze()
+    return encoder
 
 
 @lru_cache(maxsize=1)
