@@ -8,7 +8,8 @@ strictness is decided with two wrappings of the line:
 * ``[`` line ``]`` must be an array of exactly one element, and
 * ``[`` line ``,0]`` must be an array of exactly two elements.
 
-Text after the first value makes one of the two fail, whatever it holds. The
+Text after the first value makes one of the two fail, whatever it holds. Only
+a line with a ``]`` can close the array itself, so others skip the first. The
 second wrapping is also parsed once into a variant, from which every field
 is read with its JSON type checked, so numbers given as strings are caught.
 """
@@ -45,7 +46,7 @@ def decode_lines(df: DataFrame, line: str = "line", out: str = "_d", with_keys:
     wanted = NUMERIC_FIELDS + TEXT_FIELDS + OPTIONAL_TEXT_FIELDS
     fields = "struct<" + ",".join(f"`{n}`:variant" for n in wanted) + ">"
     doc = F.try_parse_json(F.concat(F.lit("["), raw, F.lit(",0]")))
-    single = F.json_array_length(F.concat(F.lit("["), raw, F.lit("]"))) == 1
+    single = F.when(~F.contains(raw, F.lit("]")), True).otherwise(F.json_array_length(F.concat(F.lit("["), raw, F.lit("]"))) == 1)
     staged = df.withColumn("_doc", doc).withColumn("_single", single)
     pair = F.size(F.try_variant_get("_doc", "$", "array<variant>")) == 2
     parts = {

@@ -11,17 +11,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Shapes accepted for landed CSV text (after trimming surrounding spaces).
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # Date, optional space-or-T time with up to 6 fraction digits, optional zone
 # suffix (Z or +-HH:MM) that is ignored so the wall-clock time is kept.
 LANDED_TS_TEXT = (
     r"^([0-9]{4}-[0-9]{2}-[0-9]{2})"
     r"(?:[ T]([0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?))?"
-    r"(?:Z|[+-][0-9]{2}:[0-9]{2})?$"
+    r"(?:Z|[+-][0-9]{2}:[0-9]{2})?\z"
 )
 # Log timestamps are accepted only as whole-second UTC text with a literal Z.
-LOG_TS_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
+LOG_TS_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
 
 AMOUNT_TYPE = "decimal(10,2)"
 

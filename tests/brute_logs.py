@@ -13,26 +13,19 @@ import re
 
 NUMERIC = ("status_code", "size_bytes", "response_time_ms")
 TEXT = ("timestamp", "endpoint")
-TS = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$")
+TS = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\Z")
 
 
 def _no_constants(name):
     raise ValueError(name)
 
 
-def _no_duplicates(pairs):
-    keys = [k for k, _ in pairs]
-    if len(keys) != len(set(keys)):
-        raise ValueError("duplicate key")
-    return dict(pairs)
-
-
 def strict_object(line: str):
     """The decoded object if the line is exactly one strict JSON object, else None."""
     if line is None or line.strip() == "":
         return None
     try:
-        value = json.loads(line, parse_constant=_no_constants, object_pairs_hook=_no_duplicates)
+        value = json.loads(line, parse_constant=_no_constants)
     except ValueError:
         return None
     return value if isinstance(value, dict) else None
