@@ -4,18 +4,21 @@ They produce the same shapes as the line tables, so every operator works on
 either: CSV rows as ``file_name, line_no, <header columns as text>`` and log
 lines as ``file_name, line_no, line``.
 
-Line numbers come from the scan order. A file may be read in several
-splits; each split is numbered by the task reading it and a small per-split
+Line numbers come from the scan order. How Spark cuts files into splits depends
+on the cores it has at the time, so the lines are first stored together with
+their split and place. A file may be read in several splits; each split is numbered by the task reading it and a small per-split
 summary gives the number of lines before it, so one huge file is numbered by
 many tasks instead of one and no line is shuffled for its number.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paylake.session import cut_lineage, prepare
+from paylake.session import cut_lineage, prepare, work_path
 
 REQUIRED_CSV_COLUMNS = ("order_id", "user_id", "amount", "ts", "status")
 # Largest split table joined as a broadcast: about 100 bytes a row, so at most ~100 MB.
@@ -34,6 +37,9 @@ def _number_lines(df: DataFrame, first_line: int) -> DataFrame:
     as a broadcast when its row count, known exactly, is at most
     ``MAX_BROADCAST_SPLITS``, and by an ordinary join otherwise.
     """
+    spark, path = df.sparkSession, work_path(df.sparkSession, "lines", uuid.uuid4().hex)
+    df.write.parquet(path)
+    df = spark.read.parquet(path)
     splits = df.groupBy("file_name", "_split").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first_pos"))
     before = Window.partitionBy("file_name").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
     offsets = cut_lineage(

@@ -6,6 +6,7 @@ import gzip
 import os
 
 import pyarrow.parquet as pq
+import pytest
 
 from compare import as_bag, diff
 from paylake.operators import logs as L
@@ -59,6 +60,20 @@ def test_plain_logs_split_into_many_tasks_keep_numbering(spark, sf_tiny, scratch
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
 
 
+@pytest.mark.parametrize("cores", ["2", "16"])
+@pytest.mark.parametrize("compress", [True, False])
+def test_numbering_survives_a_change_of_cores(spark, sf_tiny, scratch_dir, cores, compress):
+    expected = write_logs_like_table(sf_tiny, scratch_dir, compress)
+    spark.conf.set("spark.sql.leafNodeDefaultParallelism", "5")
+    try:
+        lines = read_log_files(spark, scratch_dir)
+        spark.conf.set("spark.sql.leafNodeDefaultParallelism", cores)
+        got = lines.collect()
+    finally:
+        spark.conf.unset("spark.sql.leafNodeDefaultParallelism")
+    assert len(got) == len(expected) and {(r.file_name, r.line_no): r.line for r in got} == expected
+
+
 def test_csv_rows_numbered_after_the_header_across_splits(spark, scratch_dir):
     # Made-up batch file: a header and 3,000 rows, read in several splits.
     path = os.path.join(scratch_dir, "batch-0000001.csv")
