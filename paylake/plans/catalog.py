@@ -335,13 +335,11 @@ def stream_malformed_log_lines(spark: SparkSession, base: str) -> DataFrame:
 
 def stream_load_transactions(spark: SparkSession, base: str) -> DataFrame:
     root = _fresh(spark, "stream_load")
-    manifest = read_table(spark, base, "batch_manifest")
-    listing = read_table(spark, base, "file_listing")
     query = stream_load.start_stream_load(
         spark,
         _stream(spark, base, "txn_landing"),
-        manifest,
-        listing,
+        lambda: read_table(spark, base, "batch_manifest"),
+        lambda: read_table(spark, base, "file_listing"),
         root + "/table",
         root + "/outcomes",
         root + "/checkpoint",

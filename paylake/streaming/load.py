@@ -14,6 +14,8 @@ outcome sink keyed the same way.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -39,8 +41,8 @@ def _stored_ids(spark: SparkSession, table_path: str, batch_id: int, already_sto
 def start_stream_load(
     spark: SparkSession,
     landed: DataFrame,
-    manifest: DataFrame,
-    listing: DataFrame,
+    manifest: DataFrame | Callable[[], DataFrame],
+    listing: DataFrame | Callable[[], DataFrame],
     table_path: str,
     outcomes_path: str,
     checkpoint: str,
@@ -51,17 +53,23 @@ def start_stream_load(
 
     ``already_stored`` names rows stored elsewhere whose order ids must be
     skipped too (for example the table's contents before streaming began).
+    Pass functions that read ``manifest`` and ``listing`` when files keep
+    landing: they are called for every micro-batch, so that a file listed
+    after the start is loaded too. Only files with lines get an outcome.
     The table keeps the stored columns plus the two provenance columns.
     """
     prepare(spark)
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
+        arrived = batch.select(F.col("file_name").alias("path")).distinct()
+        expected = (manifest() if callable(manifest) else manifest).join(arrived, "path", "left_semi")
+        listed = listing() if callable(listing) else listing
         stored = _stored_ids(spark, table_path, batch_id, already_stored)
-        candidates = cut_lineage(ingest.first_rows_of_accepted_batches(manifest, listing, batch))
+        candidates = cut_lineage(ingest.first_rows_of_accepted_batches(expected, listed, batch))
         small = candidates.count() <= ingest.MAX_BROADCAST_IDS
         rows = cut_lineage(ingest.exclude_stored(candidates, stored, broadcast_ids=small))
         rows.select(*TXN_COLUMNS, *PROVENANCE).write.mode("overwrite").parquet(f"{table_path}/{BATCH_COLUMN}={batch_id}")
-        outcomes = ingest.batch_outcomes(manifest, listing, batch)
+        outcomes = ingest.batch_outcomes(expected, listed, batch)
         inserted = rows.groupBy(F.col("file_name").alias("path")).agg(F.count(F.lit(1)).alias("rows_inserted"))
         (
             outcomes.join(inserted, "path", "left")

@@ -1,8 +1,9 @@
 """Streaming log rollup and quarantine.
 
-Lines are de-duplicated on ``(file_name, line_no)`` by Spark's streaming
-deduplication, whose state holds only the keys, so a copy that arrives in a
-later micro-batch is still dropped. There is no watermark: copies and late
+Server errors and unusable lines are de-duplicated on ``(file_name, line_no)``
+by Spark's streaming deduplication. Its state holds only the keys of lines that
+a job keeps, not of all lines, and a copy that arrives in a later micro-batch is
+still dropped. There is no watermark: copies and late
 lines may come at any time and every late line must still update its hour.
 """
 
@@ -23,8 +24,7 @@ METRIC_KEYS = ["timestamp", "endpoint"]
 
 def _decoded_stream(lines: DataFrame) -> DataFrame:
     keep_state_in_rocksdb(lines.sparkSession)
-    once = lines.select("file_name", "line_no", "line").dropDuplicates(list(LINE_KEY))
-    return decode_lines(once)
+    return decode_lines(lines.select("file_name", "line_no", "line"))
 
 
 def start_hourly_error_metrics(
@@ -40,6 +40,7 @@ def start_hourly_error_metrics(
     records = select_where(
         _decoded_stream(lines),
         d["ok"],
+        *map(F.col, LINE_KEY),
         parse_log_timestamp(d["timestamp_text"]).alias("timestamp"),
         d["endpoint"].alias("endpoint"),
         d["status_code"].alias("status_code"),
@@ -48,6 +49,7 @@ def start_hourly_error_metrics(
     )
     sums = (
         records.filter(server_error(min_status))
+        .dropDuplicates(list(LINE_KEY))
         .groupBy(floor_hour("timestamp").alias("timestamp"), "endpoint")
         .agg(
             F.count(F.lit(1)).alias("count"),
@@ -87,7 +89,7 @@ def start_malformed_log_lines(lines: DataFrame, quarantine_path: str, checkpoint
     d = F.col("_d")
     rejected = select_where(
         _decoded_stream(lines), ~d["ok"], F.col("file_name"), F.col("line_no"), F.col("line"), d["reason"].alias("reason")
-    )
+    ).dropDuplicates(list(LINE_KEY))
     writer = (
         rejected.writeStream.outputMode("append")
         .format("parquet")

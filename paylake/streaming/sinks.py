@@ -46,16 +46,19 @@ def table_stream(
     files_per_trigger: int | None = None,
     pattern: str | None = None,
 ) -> DataFrame:
-    """Stream the Parquet files of table ``name`` arriving in ``folder``.
+    """Stream the Parquet files of table ``name`` in ``folder``.
 
-    Files named ``<name>.parquet`` are picked by default; ``pattern`` (a
-    file-name glob) picks others, such as one file per arriving batch.
+    The table ``<name>.parquet`` may be one file or a folder of part files.
+    ``pattern`` (a file-name glob) picks other files of ``folder`` instead,
+    such as one file per arriving batch.
     """
     prepare(spark)
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern or f"{name}.parquet")
+    reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(folder)
+    if pattern:
+        return reader.option("pathGlobFilter", pattern).parquet(folder)
+    return reader.parquet(f"{folder}/{{{name}}}.parquet")  # as a glob, a path may name a file or a folder
 
 
 def write_batch_changes(
