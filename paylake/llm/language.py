@@ -25,7 +25,7 @@ SWITCH = 12.0
 #: Share of a language's letters from which a script counts as one of its own.
 SCRIPT_SHARE = 0.02
 #: Words whose scores a task remembers.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 UNKNOWN = "und"
 
 _OUTSIDE = -50.0  # score of a language that doesn't use the word's script
