@@ -13,12 +13,12 @@ little-endian unsigned 32-bit numbers.
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -44,8 +44,10 @@ _BLOCK_COLUMNS = (
 )
 
 _WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-#: Where byte-level BPE surely splits: a word takes one space before it, other white space stands alone.
-_CHUNKS = re.compile(rf" ?[^{_WHITE}]+|[{_WHITE}]+(?![^{_WHITE}])|[{_WHITE}]")
+#: Byte-level BPE merges nothing across these parts: English endings, letters, digits, other characters, white space.
+_CHUNKS = regex.compile(
+    rf"'(?:s|t|re|ve|m|ll|d)| ?\p{{L}}+| ?\p{{N}}+| ?[^{_WHITE}\p{{L}}\p{{N}}]+|[{_WHITE}]+(?![^{_WHITE}])|[{_WHITE}]+"
+)
 
 
 class ByteEncoder:
