@@ -13,6 +13,8 @@ little-endian unsigned 32-bit numbers.
 from __future__ import annotations
 
 import os
+import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -23,6 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 BLOCK_TOKENS = 1 << 20
 #: A pair is replaced when it occurs at least so often in its block.
@@ -48,6 +51,8 @@ _WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _CHUNKS = regex.compile(
     rf"'(?:s|t|re|ve|m|ll|d)| ?\p{{L}}+| ?\p{{N}}+| ?[^{_WHITE}\p{{L}}\p{{N}}]+|[{_WHITE}]+(?![^{_WHITE}])|[{_WHITE}]+"
 )
+#: The same parts of texts that hold nothing but ASCII characters, found in half the time.
+_ASCII_CHUNKS = re.compile(r"'(?:s|t|re|ve|m|ll|d)| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+", re.ASCII)
 
 
 class ByteEncoder:
@@ -58,26 +63,29 @@ class ByteEncoder:
         self.library = Tokenizer.from_str(tokenizer)
         self.special = [token.content for token in self.library.get_added_tokens_decoder().values()]
         self.terminals = self.library.get_vocab_size()
+        self.chunks = Tokenizer.from_str(tokenizer)
+        self.chunks.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)  # chunks are split already
         self.known: dict[str, bytes] = {}
 
-    def _pack(self, texts: list[str]) -> list[bytes]:
-        return [np.array(x.ids, np.uint32).tobytes() for x in self.library.encode_batch(texts, add_special_tokens=False)]
+    @staticmethod
+    def _pack(library: Tokenizer, texts: list[str]) -> list[bytes]:
+        return [array("I", x.ids).tobytes() for x in library.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         if len(self.known) > REMEMBERED:
             self.known = {}
+        known = self.known
         whole = [i for i, text in enumerate(texts) if text and any(s in text for s in self.special)]
-        chunks = [_CHUNKS.findall(text) if text else [] for text in texts]
+        chunks = [(_ASCII_CHUNKS if text.isascii() else _CHUNKS).findall(text) if text else [] for text in texts]
         for i in whole:
             chunks[i] = []
-        new = list({chunk for of in chunks for chunk in of if chunk not in self.known})
-        fresh = dict(zip(new, self._pack(new)))
-        self.known.update(fresh)
-        out = [b"".join(map(self.known.__getitem__, of)) for of in chunks]
-        for chunk in fresh:
+        new = list(set().union(*(set(of).difference(known) for of in chunks)))
+        known.update(zip(new, self._pack(self.chunks, new)))
+        out = [b"".join(map(known.__getitem__, of)) for of in chunks]
+        for chunk in new:
             if len(chunk) > LONGEST:
-                del self.known[chunk]
-        for i, packed in zip(whole, self._pack([texts[i] for i in whole])):
+                del known[chunk]
+        for i, packed in zip(whole, self._pack(self.library, [texts[i] for i in whole])):
             out[i] = packed
         return out
 
@@ -87,42 +95,57 @@ def _encoder(tokenizer: str) -> ByteEncoder:
     return ByteEncoder(tokenizer)
 
 
+def _sorted_pairs(symbols: np.ndarray, ends: np.ndarray, base: int) -> tuple[np.ndarray, np.ndarray]:
+    """Neighbouring symbols below ``base`` as sorted numbers ``left * base + right``, and the place of each."""
+    within = np.ones(len(symbols), bool)
+    within[ends[ends > 0] - 1] = False
+    places = np.flatnonzero(within)
+    pairs = symbols[places] * base + symbols[places + 1]
+    bits = len(symbols).bit_length()
+    if (base * base).bit_length() + bits > 63:
+        order = np.argsort(pairs, kind="stable")
+        return pairs[order], places[order]
+    both = np.sort(pairs << bits | places)  # one sort of plain numbers, much faster than one of places by pair
+    return both >> bits, both & ((1 << bits) - 1)
+
+
 def compress(ids: np.ndarray, sizes: np.ndarray, terminals: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Rules, their expansion lengths, symbols, and symbols per document.
 
     Rule ``i`` is the pair that symbol ``terminals + i`` stands for. No pair
     reaches over the end of a document.
     """
-    symbols, sizes = ids.astype(np.int64), sizes.astype(np.int64)
+    symbols, ends = ids.astype(np.int64), np.cumsum(sizes, dtype=np.int64)
     rules = np.zeros((0, 2), np.int64)
     while len(symbols) > 1:
-        pairs = symbols[:-1] << 32 | symbols[1:]
-        ends = np.cumsum(sizes)[:-1] - 1
-        pairs[ends[(ends >= 0) & (ends < len(pairs))]] = -1
-        kinds, which, counts = np.unique(pairs, return_inverse=True, return_counts=True)
-        counts[kinds < 0] = 0
-        order = np.argsort(-counts, kind="stable")
-        rank = np.empty(len(order), np.int64)
-        rank[order] = np.arange(len(order))
-        rank[counts < FREQUENT] = len(order)
+        base = terminals + len(rules)
+        pairs, places = _sorted_pairs(symbols, ends, base)
+        starts = np.flatnonzero(np.diff(pairs, prepend=-1))
+        counts = np.diff(starts, append=len(pairs))
+        frequent = np.flatnonzero(counts >= FREQUENT)
+        frequent = frequent[np.argsort(-counts[frequent], kind="stable")]
+        ranks = np.full(len(counts), len(frequent))
+        ranks[frequent] = np.arange(len(frequent))
+        here = np.full(len(symbols) + 2, len(frequent))
+        here[places + 1] = np.repeat(ranks, counts)
         # A pair is replaced where neither overlapping pair is more frequent; in a run of equal ones, every other is.
-        here = np.concatenate([[len(order) + 1], rank[which], [len(order) + 1]])
         before, here, after = here[:-2], here[1:-1], here[2:]
-        place = np.arange(len(here))
-        place -= np.maximum.accumulate(np.where(before != here, place, 0))
-        taken = np.flatnonzero((here < len(order)) & (place % 2 == 0) & ((place > 0) | (here < before)) & (here <= after))
+        candidates = np.flatnonzero((here < len(frequent)) & (here <= before) & (here <= after))
+        first = np.flatnonzero(here != before)
+        place = candidates - first[np.searchsorted(first, candidates, side="right") - 1]
+        taken = candidates[(place % 2 == 0) & ((place > 0) | (here[candidates] < before[candidates]))]
         if len(taken) < LEAST_GAIN * len(symbols):
             break
-        used, new = np.unique(pairs[taken], return_inverse=True)
-        symbols[taken] = terminals + len(rules) + new
-        rules = np.concatenate([rules, np.stack([used >> 32, used & 0xFFFFFFFF], axis=1)])
-        owner = np.searchsorted(np.cumsum(sizes), taken, side="right")
-        sizes = sizes - np.bincount(owner, minlength=len(sizes))
+        used = np.bincount(here[taken], minlength=len(frequent)) > 0
+        symbols[taken] = base + (np.cumsum(used) - 1)[here[taken]]
+        made = pairs[starts[frequent[used]]]
+        rules = np.concatenate([rules, np.stack([made // base, made % base], axis=1)])
+        ends -= np.searchsorted(taken, ends)
         symbols = np.delete(symbols, taken + 1)
     lengths = np.ones(terminals + len(rules), np.int64)
     for i, (left, right) in enumerate(rules.tolist()):
         lengths[terminals + i] = lengths[left] + lengths[right]
-    return rules, lengths[terminals:], symbols, sizes
+    return rules, lengths[terminals:], symbols, np.diff(ends, prepend=0)
 
 
 def expand(symbols: np.ndarray, rules: np.ndarray, terminals: int) -> np.ndarray:
