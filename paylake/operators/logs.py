@@ -403,3 +403,50 @@ def conform_log_records(lines: DataFrame, sample_size: int = 100) -> DataFrame:
         lambda k: F.struct(k.alias("key"), F.when(~F.is_variant_null(F.col("keys")[k]), F.to_json(F.col("keys")[k])).alias("value")),
     )
     return joined.select("file_name", "line_no", F.map_from_entries(value).alias("record"))
+
+
+def endpoint_error_streaks(records: DataFrame) -> DataFrame:
+    """Unbroken runs of clock hours in which an endpoint answers with server errors.
+
+    Lines are counted per endpoint and hour first, so the window over an
+    endpoint sees one row an hour however busy it is.
+    """
+    errors = records.filter(server_error() & F.col("timestamp").isNotNull())
+    hourly = errors.groupBy("endpoint", floor_hour("timestamp").alias("hour")).agg(F.count(F.lit(1)).alias("lines"))
+    place = F.row_number().over(Window.partitionBy("endpoint").orderBy("hour"))
+    # Within a run, the hour and its place grow together, so their difference names the run.
+    run = F.timestamp_diff("HOUR", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("hour")) - place
+    return (
+        hourly.withColumn("_run", run)
+        .groupBy("endpoint", "_run")
+        .agg(
+            F.min("hour").alias("streak_start"),
+            F.max("hour").alias("streak_end"),
+            F.count(F.lit(1)).alias("hours"),
+            F.sum("lines").alias("server_errors"),
+        )
+        .drop("_run")
+    )
+
+
+def hourly_failures_and_errors(transactions: DataFrame, records: DataFrame) -> DataFrame:
+    """Failed transactions beside server errors, per clock hour found on either side."""
+
+    def per_hour(rows: DataFrame, time: str, bad: Column, total: str, part: str) -> DataFrame:
+        timed = rows.filter(F.col(time).isNotNull())
+        return timed.groupBy(floor_hour(time).alias("hour")).agg(F.count(F.lit(1)).alias(total), F.count_if(bad).alias(part))
+
+    paid = per_hour(transactions, "ts", F.col("status") == "failed", "transactions", "failed")
+    asked = per_hour(records, "timestamp", server_error(), "requests", "server_errors")
+    counts = ("transactions", "failed", "requests", "server_errors")
+    both = paid.unionByName(asked, allowMissingColumns=True).groupBy("hour")
+    both = both.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counts])
+    return both.select(
+        "hour",
+        "transactions",
+        "failed",
+        F.try_divide("failed", "transactions").alias("failed_share"),
+        "requests",
+        "server_errors",
+        F.try_divide("server_errors", "requests").alias("error_share"),
+    )

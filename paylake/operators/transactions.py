@@ -276,3 +276,8 @@ def approx_amount_quantiles_daily(txn: DataFrame, accuracy: int = 1000) -> DataF
             F.col("_q")[1].cast("decimal(10,2)").alias("p95_amount"),
         )
     )
+
+
+def status_normalized_daily_summary(txns: DataFrame) -> DataFrame:
+    """The daily summary with case and outer spaces of a status ignored."""
+    return daily_transaction_summary(txns.withColumn("status", F.lower(F.trim("status"))))

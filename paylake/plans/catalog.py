@@ -106,6 +106,10 @@ def approx_amount_quantiles_daily(spark: SparkSession, base: str) -> DataFrame:
     return txnops.approx_amount_quantiles_daily(_txn(spark, base))
 
 
+def status_normalized_daily_summary(spark: SparkSession, base: str) -> DataFrame:
+    return txnops.status_normalized_daily_summary(_txn(spark, base))
+
+
 # Amendments.
 
 
@@ -267,6 +271,21 @@ def approx_distinct_clients_per_endpoint(spark: SparkSession, base: str) -> Data
     return logops.approx_distinct_clients_per_endpoint(_records(spark, base, "timestamp", "endpoint", "client"))
 
 
+def endpoint_error_streaks(spark: SparkSession, base: str) -> DataFrame:
+    return logops.endpoint_error_streaks(_records(spark, base, "timestamp", "endpoint", "status_code"))
+
+
+def hourly_failures_and_errors(spark: SparkSession, base: str) -> DataFrame:
+    return logops.hourly_failures_and_errors(_txn(spark, base), _records(spark, base, "timestamp", "status_code"))
+
+
+def roll_up_log_files(spark: SparkSession, base: str) -> DataFrame:
+    root = _fresh(spark, "log_rollup")
+    files = spread(read_table(spark, base, "log_files"))
+    jobs.roll_up_log_archives(spark, files, root + "/metrics", root + "/refused", root + "/rejects")
+    return spark.read.parquet(root + "/metrics")
+
+
 # Views and layouts (these write).
 
 

@@ -9,6 +9,8 @@ raw input), then writes. Only counts come back to the driver.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +21,8 @@ from paylake.operators import ingest, landing
 from paylake.operators import logs as logops
 from paylake.operators.transactions import daily_transaction_summary
 from paylake.plans.tables import TXN_COLUMNS, ensure_table, read_if_exists
-from paylake.session import cut_lineage, prepare
+from paylake.session import cut_lineage, prepare, work_path
+from paylake.sources.log_archives import archive_lines, read_archives
 
 SUMMARY_COLUMNS = ("transaction_date", "status", "transaction_count", "total_amount", "avg_amount", "unique_users")
 
@@ -111,6 +114,29 @@ def hourly_error_metrics(
     return {"groups": spark.read.parquet(output_path).count(), "rejected_lines": rejected}
 
 
+def roll_up_log_archives(spark: SparkSession, files: DataFrame, output_path: str, refused_path: str, rejects_path: str) -> dict:
+    """Roll gzip log files, given as ``path, content``, up into hourly server-error metrics.
+
+    Damaged files are listed at ``refused_path`` and unusable lines at
+    ``rejects_path``; all other lines count. The unpacked lines are stored
+    once in the shared work folder, so a lost executor unpacks only its own
+    files again.
+    """
+    prepare(spark)
+    unpacked = work_path(spark, "log_archives", uuid.uuid4().hex)
+    archive_lines(files).write.parquet(unpacked)
+    lines = spark.read.parquet(unpacked)
+    refused = lines.filter(F.col("refused").isNotNull()).select(F.col("file_name").alias("path"), F.col("refused").alias("reason"))
+    refused.write.mode("overwrite").parquet(refused_path)
+    counts = hourly_error_metrics(spark, lines.filter(F.col("refused").isNull()), output_path, rejects_path)
+    return counts | {"refused_files": spark.read.parquet(refused_path).count()}
+
+
+def roll_up_log_location(spark: SparkSession, location: str, output_path: str, refused_path: str, rejects_path: str) -> dict:
+    """:func:`roll_up_log_archives` for all files below ``location``."""
+    return roll_up_log_archives(spark, read_archives(spark, location), output_path, refused_path, rejects_path)
+
+
 def refreshed_summary(previous: DataFrame, table_after: DataFrame, inserted: DataFrame) -> DataFrame:
     """The daily summary after a load, recomputing only the days the load touched.
 
