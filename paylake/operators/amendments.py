@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paylake.functions.parse import to_day
 from paylake.operators.landing import AMOUNT_HIGH, AMOUNT_LOW, STATUS_MAX_CHARS
 
 
@@ -70,6 +71,19 @@ def apply_transaction_amendments(store: DataFrame, amendments: DataFrame) -> Dat
     left join, so the store is read once; when the per-order changes are
     small, adaptive execution broadcasts them and the store is not shuffled.
     """
+    return _with_changes(store, amendments).select("order_id", "user_id", _amount_after().alias("amount"), "ts", _status_after().alias("status"))
+
+
+def _amount_after() -> Column:
+    return F.coalesce("_amount", "amount").cast("decimal(10,2)")
+
+
+def _status_after() -> Column:
+    return F.coalesce("_status", "status")
+
+
+def _with_changes(store: DataFrame, amendments: DataFrame) -> DataFrame:
+    """The stored orders with the accepted values, if any, in ``_amount`` and ``_status``."""
     accepted = amendments.filter(~(amount_breaks_rule() | status_breaks_rule()))
     order = [F.col("requested_at"), F.col("amendment_id")]
 
@@ -79,11 +93,31 @@ def apply_transaction_amendments(store: DataFrame, amendments: DataFrame) -> Dat
     changes = accepted.groupBy("order_id").agg(
         latest("new_amount").alias("_amount"), latest("new_status").alias("_status")
     )
-    joined = store.join(changes, "order_id", "left")
-    return joined.select(
-        "order_id",
-        "user_id",
-        F.coalesce(F.col("_amount"), F.col("amount")).cast("decimal(10,2)").alias("amount"),
-        "ts",
-        F.coalesce(F.col("_status"), F.col("status")).alias("status"),
+    return store.join(changes, "order_id", "left")
+
+
+def summary_changes(store: DataFrame, amendments: DataFrame) -> DataFrame:
+    """Days and statuses whose row count or total amount the amendments change, before and after.
+
+    An order that an amendment changes counts once in its old group and once in
+    its new one; any other order is one row that counts in both figures. The
+    store is read once, and only daily figures are shuffled by group.
+    """
+    amount, status = _amount_after(), _status_after()
+    none = F.lit(0).cast("decimal(10,2)")
+
+    def entry(status: Column, before: int, after: int, amount_before: Column, amount_after: Column) -> Column:
+        return F.struct(
+            status.alias("status"), F.lit(before).alias("n0"), F.lit(after).alias("n1"), amount_before.alias("a0"), amount_after.alias("a1")
+        )
+
+    moved = F.array(entry(F.col("status"), 1, 0, F.col("amount"), none), entry(status, 0, 1, none, amount))
+    entries = F.when(status.eqNullSafe(F.col("status")), F.array(entry(status, 1, 1, F.col("amount"), amount))).otherwise(moved)
+    rows = _with_changes(store, amendments).select(to_day("ts").alias("transaction_date"), F.inline(entries))
+    figures = rows.groupBy("transaction_date", "status").agg(
+        F.sum("n0").alias("count_before"),
+        F.sum("n1").alias("count_after"),
+        F.sum("a0").alias("total_before"),
+        F.sum("a1").alias("total_after"),
     )
+    return figures.filter("count_before <> count_after or total_before <> total_after")

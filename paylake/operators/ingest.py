@@ -17,7 +17,7 @@ skipped, so loading twice inserts nothing the second time.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paylake.operators.landing import breaks_any_rule, raw_lines, typed_values
@@ -178,3 +178,47 @@ def batch_load_outcomes(manifest: DataFrame, listing: DataFrame, landing: DataFr
     return outcomes.join(inserted, "path", "left").select(
         "path", "lines", "outcome", "reason", F.coalesce(F.col("_inserted"), F.lit(0)).cast("bigint").alias("rows_inserted")
     )
+
+
+def file_outcomes(files: DataFrame, records: DataFrame) -> DataFrame:
+    """Per whole file: ``lines``, ``outcome`` (loaded or refused) and ``reason``.
+
+    ``records`` are the files' records with ``refused`` set where a file could
+    not be read. A file without records or with an invalid one is refused too.
+    """
+    found = records.groupBy(F.col("file_name").alias("path")).agg(
+        F.count("line_no").alias("lines"), F.max("refused").alias("_refused"), F.count_if(breaks_any_rule()).alias("_bad")
+    )
+    lines = F.coalesce("lines", F.lit(0))
+    reason = F.coalesce("_refused", F.when(lines == 0, "no_rows").when(F.col("_bad") > 0, "invalid_rows"))
+    return files.select("path").join(found, "path", "left").select(
+        "path", lines.alias("lines"), F.when(reason.isNull(), "loaded").otherwise("refused").alias("outcome"), reason.alias("reason")
+    )
+
+
+def load_reconciliation(manifest: DataFrame, listing: DataFrame, landing: DataFrame, store: DataFrame) -> DataFrame:
+    """Per batch, its landed lines counted as refused, already stored, duplicate or inserted.
+
+    The four classes are counted on their own; the query fails if they don't
+    add up to the landed lines. Lines are counted per order and file before
+    the orders of different files meet, so an order sent very often stays cheap.
+    """
+    lines = raw_lines(landing)
+    outcomes = _outcomes(transaction_batches(manifest, listing), lines, amount_rule=True)
+    accepted = outcomes.filter(F.col("outcome") == "loaded").select(F.col("path").alias("file_name"))
+    orders = lines.join(accepted, "file_name", "left_semi").groupBy(typed_values()[0], "file_name").agg(F.count(F.lit(1)).alias("n"))
+    stored = store.select("order_id", F.lit(True).alias("stored"))
+    first = (F.col("file_name") == F.min("file_name").over(Window.partitionBy("order_id"))).cast("int")
+    orders = orders.withColumn("first", first).join(stored, "order_id", "left")
+    new = F.col("stored").isNull()
+    counted = orders.groupBy(F.col("file_name").alias("path")).agg(
+        F.sum(F.when(new, F.col("first"))).alias("inserted"),
+        F.sum(F.when(new, F.col("n") - F.col("first"))).alias("duplicate"),
+        F.sum(F.when(~new, F.col("n"))).alias("already_stored"),
+    )
+    classes = ("inserted", "refused", "duplicate", "already_stored")
+    refused = F.when(F.col("outcome") == "refused", F.col("lines"))
+    counts = outcomes.join(counted, "path", "left").withColumn("refused", refused).na.fill(0, list(classes))
+    total = sum((F.col(c) for c in classes), F.lit(0))
+    lost = F.raise_error(F.concat(F.lit("lines of a batch are not accounted for: "), "path")).cast("bigint")
+    return counts.select("path", F.when(total == F.col("lines"), F.col("lines")).otherwise(lost).alias("landed"), *classes)

@@ -125,6 +125,10 @@ def apply_transaction_amendments(spark: SparkSession, base: str) -> DataFrame:
     return amend.apply_transaction_amendments(_txn(spark, base), read_table(spark, base, "txn_amendments"))
 
 
+def summary_changes_from_amendments(spark: SparkSession, base: str) -> DataFrame:
+    return amend.summary_changes(_txn(spark, base), read_table(spark, base, "txn_amendments"))
+
+
 # File arrival and the load.
 
 
@@ -148,6 +152,18 @@ def batch_load_outcomes(spark: SparkSession, base: str) -> DataFrame:
     return ingest.batch_load_outcomes(*_load_inputs(spark, base))
 
 
+def load_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    return ingest.load_reconciliation(*_load_inputs(spark, base))
+
+
+def load_transaction_files(spark: SparkSession, base: str) -> DataFrame:
+    """The rows that a load of the raw CSV files inserts, with the file and record each comes from."""
+    files = read_table(spark, base, "txn_files")
+    records = jobs.stored_file_records(spark, spread(files))
+    first = ingest.first_rows_of_lines(ingest.file_outcomes(files, records), records)
+    return ingest.exclude_stored(first, _txn(spark, base)).withColumnsRenamed({"file_name": "path", "line_no": "record_no"})
+
+
 def refresh_daily_summary_after_load(spark: SparkSession, base: str) -> DataFrame:
     manifest, listing, landed, store = _load_inputs(spark, base)
     # The load materialises the rows it inserts once; the refresh reads that copy.

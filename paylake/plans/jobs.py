@@ -23,6 +23,7 @@ from paylake.operators.transactions import daily_transaction_summary
 from paylake.plans.tables import TXN_COLUMNS, ensure_table, read_if_exists
 from paylake.session import cut_lineage, prepare, work_path
 from paylake.sources.log_archives import archive_lines, read_archives
+from paylake.sources.transaction_files import file_records
 
 SUMMARY_COLUMNS = ("transaction_date", "status", "transaction_count", "total_amount", "avg_amount", "unique_users")
 
@@ -56,6 +57,17 @@ def load_transactions(
     # they are kept on executor disk so the landing is read and shuffled once.
     lines = landing.raw_lines(landed).persist(StorageLevel.DISK_ONLY)
     verdicts = _checkpointed(spark, ingest.outcomes_of_lines(manifest, listing, lines, amount_rule))
+    if quarantine_path:
+        landing.violations_of_lines(lines, amount_rule).write.mode("overwrite").parquet(quarantine_path)
+    counts = _append_accepted(spark, verdicts, lines, store, table_path, outcomes_path)
+    lines.unpersist()
+    return counts
+
+
+def _append_accepted(
+    spark: SparkSession, verdicts: DataFrame, lines: DataFrame, store: DataFrame, table_path: str, outcomes_path: str | None
+) -> dict:
+    """Append the first line of each order id of accepted files that ``store`` doesn't hold."""
     candidates = _checkpointed(spark, ingest.first_rows_of_lines(verdicts, lines))
     # The candidates are materialised, so their count is exact: a bounded id list is
     # broadcast to filter the store where it is read, beyond that an ordinary anti join.
@@ -68,9 +80,6 @@ def load_transactions(
             "rows_inserted", F.coalesce(F.col("_inserted"), F.lit(0)).cast("bigint")
         ).drop("_inserted"),
     )
-    if quarantine_path:
-        landing.violations_of_lines(lines, amount_rule).write.mode("overwrite").parquet(quarantine_path)
-    lines.unpersist()
     if outcomes_path:
         outcomes.write.mode("overwrite").parquet(outcomes_path)
     new_rows.select(*TXN_COLUMNS).write.mode("append").parquet(table_path)
@@ -86,6 +95,28 @@ def load_transactions(
     }
 
 
+def stored_file_records(spark: SparkSession, files: DataFrame) -> DataFrame:
+    """The records of CSV files given as ``path, content``, parsed once into the shared work folder."""
+    path = work_path(spark, "transaction_files", uuid.uuid4().hex)
+    file_records(files).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def load_transaction_files(spark: SparkSession, location: str, table_path: str, outcomes_path: str | None = None) -> dict:
+    """Load the CSV files below ``location`` into the table at ``table_path``; return counts.
+
+    Every record of every file is checked before any write, and an unusable or
+    invalid file is refused whole; its reason goes to ``outcomes_path``. Orders
+    that the table holds are skipped, so a rerun inserts nothing twice.
+    """
+    prepare(spark)
+    store = ensure_table(spark, table_path)
+    files = read_archives(spark, location)
+    records = stored_file_records(spark, files)
+    verdicts = _checkpointed(spark, ingest.file_outcomes(files, records))
+    return _append_accepted(spark, verdicts, records, store, table_path, outcomes_path)
+
+
 def hourly_error_metrics(
     spark: SparkSession, lines: DataFrame, output_path: str, rejects_path: str | None = None, min_status: int = 500
 ) -> dict:
