@@ -17,6 +17,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: The pages of each host meet its winning path in so many parts, so that a large host isn't one task's work.
+HOST_PARTS = 32
+
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark meter "
@@ -169,6 +172,8 @@ def extract_main_text(pages: DataFrame, html: str = "html", url: str = "url", ke
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url), r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit(""))
     votes = pages.select(host.alias("host"), F.explode(_votes(F.col(html))).alias("v")).groupBy("host", "v.path").agg(F.sum("v.score").alias("score"))
     winners = votes.groupBy("host").agg(F.max_by("path", F.struct("score", "path")).alias("path"))
-    rows = pages.select(F.col(key).alias("key"), F.col(url).alias("url"), F.col(html).alias("html"), host.alias("host"))
-    found = rows.join(winners, "host", "left")
+    part = F.pmod(F.xxhash64(F.col(key), F.col(url)), F.lit(HOST_PARTS)).cast("int")
+    rows = pages.select(F.col(key).alias("key"), F.col(url).alias("url"), F.col(html).alias("html"), host.alias("host"), part.alias("part"))
+    winners = winners.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))))
+    found = rows.join(winners, ["host", "part"], "left")
     return found.select(F.col("key").alias(key), "url", F.arrow_udf(_extract, "string")("html", "path").alias("text"))
