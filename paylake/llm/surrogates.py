@@ -33,8 +33,8 @@ PATTERNS = {
     "ssn": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?!\w|-\d)",
     "name": rf"(?<!\w)(?:{_FEMALE}|{_MALE})\.? \p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+)?",
 }
-#: A text without any of these characters or titles holds none of the kinds.
-_HINT = rf"@|\d{{3}}|\d\.\d|{_FEMALE}|{_MALE}"
+#: Every kind but names holds an @ or a digit of some script, and every name a title.
+_HINT = rf"[@\p{{Nd}}]|{_FEMALE}|{_MALE}"
 _ANY = "(?U)" + "|".join(PATTERNS.values())
 
 _LATIN, _CYRILLIC, _GREEK = "abcdefghijklmnopqrstuvwxyz", "абвгдежзиклмнопрстуфхцчшэюя", "αβγδεζηθικλμνξοπρστυφχψω"

@@ -2,6 +2,9 @@
 
 import re
 
+import pytest
+from pyspark.sql import functions as F
+
 from cases import documents
 from paylake.llm import surrogates
 
@@ -42,6 +45,15 @@ def test_values_keep_kind_format_and_identity(spark):
     assert "555-01" not in by_id[3][0] and "Berg" not in by_id[4][0]
 
 
+@pytest.mark.parametrize(
+    "value",
+    ["a@b.org", "1.2.3.4", "GB12 ABCD EFGH IJKL", "4111 1111 1111 1111", "+33 1 23 45 67 89", "+٣٣ ١ ٢٣ ٤٥ ٦٧ ٨٩", "(212) 555-0187", "078-05-1120", "Herr Berg"],
+)
+def test_one_value_alone_is_found(spark, value):
+    [found] = spark.createDataFrame([(f"so {value} it is",)], "text string").select(surrogates.find_values(F.col("text"))).first()
+    assert found == [value]
+
+
 def test_key_decides(spark):
     assert replaced(spark, ROWS[:3], "a")[0] == replaced(spark, ROWS[:3], "a")[0] != replaced(spark, ROWS[:3], "b")[0]
 
