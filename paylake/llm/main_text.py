@@ -4,7 +4,9 @@ Every page's containers are scored by the running text in them. The scores
 are votes for the container's path of generalised tags and classes, summed
 per host, so that a page with little text or a misleading part still gets the
 container that works for its neighbours. A page without the winning path uses
-its own best one.
+its own best one. Headline, lead and smaller sections often stand around the
+container with most text, so the containers around it are taken in as long as
+they add article text.
 """
 
 from __future__ import annotations
@@ -137,14 +139,39 @@ def container_scores(blocks: list[tuple[str, str, int]]) -> dict[str, float]:
     return scores
 
 
+def article_around(blocks: list[tuple[str, str, int]], path: str) -> list[str]:
+    """Texts in the containers at ``path`` and in those around them, as far out as what they add is article text.
+
+    Text counts as such unless half of it is links. The page's body also holds
+    what isn't part of the article, so it adds only blocks of its own, and only
+    when no other container is beside them.
+    """
+    parts = path.split("/")
+    depths, beside = [], {}
+    for at, text, linked in blocks:
+        own = at.split("/")
+        depth = next((i for i, (a, b) in enumerate(zip(own, parts)) if a != b), min(len(own), len(parts)))
+        depths.append(depth)
+        chars, links, direct = beside.get(depth, (0, 0, True))
+        beside[depth] = chars + len(text), links + linked, direct and depth == len(own)
+    if len(parts) not in beside:
+        return []
+    widest = len(parts)
+    for depth in sorted(beside.keys() - {widest}, reverse=True):
+        chars, links, direct = beside[depth]
+        if 2 * links >= chars or (parts[depth - 1].partition(".")[0] in ("", "html", "body") and not direct):
+            break
+        widest = depth
+    return [text for (_, text, _), depth in zip(blocks, depths) if depth >= widest]
+
+
 def text_within(blocks: list[tuple[str, str, int]], path: str | None) -> str:
-    """Blocks in the containers at ``path``, or at the page's own best path where it has none there."""
-    inside = [text for at, text, _ in blocks if path is not None and (at == path or at.startswith(path + "/"))]
+    """The article around the containers at ``path``, or around the page's own best path where it has none there."""
+    inside = article_around(blocks, path) if path is not None else []
     if not inside and blocks:
         scores = container_scores(blocks)
         if scores:
-            best = max(scores, key=lambda p: (scores[p], p))
-            inside = [text for at, text, _ in blocks if at == best or at.startswith(best + "/")]
+            inside = article_around(blocks, max(scores, key=lambda p: (scores[p], p)))
     return "\n".join(inside)
 
 

@@ -24,6 +24,25 @@ def test_article_without_surroundings(html):
     assert text_of(html) == STORY
 
 
+LONG = "Many words of running text stand here. " * 9
+
+
+@pytest.mark.parametrize(
+    "html",
+    [
+        "<body>{0}<article><h1>Title</h1><p>Lead.</p><div class=body><p>{1}</p></div><div class=more><p>End.</p></div></article>",
+        "<body>{0}<div class=post><div class=top><h1>Title</h1><p>Lead.</p></div><div class=body><p>{1}</p></div><section>End.</section></div>",
+        "<main><ul><li><a href=x>An entry of a list of links</a></ul><article><h1>Title</h1><p>Lead.</p><div><div>{1}</div></div><p>End.</article></main>",
+        "<body>{0}<h1>Title</h1><p>Lead.</p><div class=body><p>{1}</p></div><p>End.</p>",
+    ],
+)
+def test_nested_article_keeps_headline_lead_and_sections(spark, html):
+    html = html.format(CHROME, LONG)
+    assert text_of(html) == f"Title\nLead.\n{LONG.strip()}\nEnd."
+    pages = spark.createDataFrame([(i, f"//a.example/{i}", html) for i in range(3)], "page_id int, url string, html string")
+    assert {r.text for r in main_text.extract_main_text(pages).collect()} == {text_of(html)}
+
+
 @pytest.mark.parametrize("html", [None, "", "   ", "<", "<!", "<![if x]>", "</p></div>", "<p", "<script>alert(1)"])
 def test_pages_without_text(html):
     assert text_of(html) in ("", "<", "<!", "<p")
