@@ -47,13 +47,26 @@ def test_values_keep_kind_format_and_identity(spark):
 
 @pytest.mark.parametrize(
     "value",
-    ["a@b.org", "1.2.3.4", "GB12 ABCD EFGH IJKL", "4111 1111 1111 1111", "+33 1 23 45 67 89", "+٣٣ ١ ٢٣ ٤٥ ٦٧ ٨٩", "(212) 555-0187", "078-05-1120", "Herr Berg"],
+    ["a@b.org", "1.2.3.4", "GB12 ABCD EFGH IJKL", "4111 1111 1111 1111", "+33 1 23 45 67 89", "+٣٣ ١ ٢٣ ٤٥ ٦٧ ٨٩", "(212) 555-0187", "078-05-1120"],
 )
 def test_one_value_alone_is_found(spark, value):
-    [found] = spark.createDataFrame([(f"so {value} it is",)], "text string").select(surrogates.find_values(F.col("text"))).first()
+    text = F.col("text")
+    [found] = spark.createDataFrame([(f"so {value} it is",)], "text string").select(surrogates.find_values(text, surrogates.find_people(text))).first()
     assert found == [value]
 
 
+def test_mentions_in_other_formats_stay_one_value(spark):
+    rows = [
+        (1, "Mr John Smith; Mr Smith"), (2, "4111 1111 1111 1111; 4111111111111111; 4111-1111-1111-1111"), (3, "Jo.Doe@Mail.example; jo.doe@mail.example"),
+        (4, "+33 1 23 45 67 89; +33123456789; +33 (0)1 23 45 67 89"), (5, "+1 (212) 555-0187; 212-555-0187"), (6, "GB12 ABCD EFGH IJKL; GB12ABCDEFGHIJKL"),
+    ]
+    new = {i: text.split("; ") for i, (text, _) in replaced(spark, rows)[0].items()}
+    assert new[1][0].split()[2] == new[1][1].split()[1] != "Smith"
+    for i in (2, 3, 4, 6):
+        assert len({re.sub(r"\(0\)|[ -]", "", v).lower() for v in new[i]}) == 1 and new[i][0] not in rows[i - 1][1]
+    assert new[4][2].startswith("+33 (0)") and re.sub(r"\D", "", new[5][0]) == "1" + re.sub(r"\D", "", new[5][1])
+
+
 def test_key_decides(spark):
     assert replaced(spark, ROWS[:3], "a")[0] == replaced(spark, ROWS[:3], "a")[0] != replaced(spark, ROWS[:3], "b")[0]
 
