@@ -10,7 +10,8 @@ digit and check digit, a phone number its country code and grouping, a name its
 title, gender, number of words and script. Digits of any script become ASCII.
 
 Proposals come from a keyed hash. Those that equal a real value or another
-surrogate are drawn again until none do.
+surrogate are drawn again until none do. After ``SAME_LENGTH`` attempts they
+grow, so that no format runs out of them.
 
 Names are found by their titles. Their words are then replaced wherever the same text repeats them.
 """
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 
 from paylake.session import cut_lineage
 
-#: Attempts at a listed given name; later ones make names up.
+#: Attempts at a surrogate as long as the value; each later one adds a character.
 SAME_LENGTH = 4
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
@@ -125,7 +126,7 @@ def propose(kind: Column, form: Column, given: Column, female: Column, attempt:
         return F.concat(*(F.sha2(F.concat_ws("\0", F.lit(key), F.lit(half), kind, attempt, *of), 256) for half in "12"))
 
     whole = seed(form)
-    added = F.lit(0)
+    added = F.greatest(F.lit(0), attempt - (SAME_LENGTH - 1))
     longer = F.concat(form, F.repeat(F.lit("0"), added))
     local, domain = F.substring_index(form, "@", 1), F.substring_index(form, "@", -1)
     top = F.concat(F.lit("."), F.substring_index(domain, ".", -1))

@@ -67,6 +67,13 @@ def test_mentions_in_other_formats_stay_one_value(spark):
     assert new[4][2].startswith("+33 (0)") and re.sub(r"\D", "", new[5][0]) == "1" + re.sub(r"\D", "", new[5][1])
 
 
+def test_formats_with_few_values_do_not_run_out(spark):
+    values = [f"+1 {i}" for i in range(200, 900)] + [f"{a}@{b}.com" for a in "abcdefghijklmnopqrstuvwxyz" for b in "abcdefghijklmnopqr"] + ["日@本.jp"]
+    found = surrogates.assign_surrogates(spark.createDataFrame([(v,) for v in values], "value string"), "k").collect()
+    new = {r.surrogate for r in found}
+    assert len(found) == len(new) == len(values) and new.isdisjoint(values)
+
+
 def test_key_decides(spark):
     assert replaced(spark, ROWS[:3], "a")[0] == replaced(spark, ROWS[:3], "a")[0] != replaced(spark, ROWS[:3], "b")[0]
 
