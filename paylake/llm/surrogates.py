@@ -36,7 +36,7 @@ PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]+@[\w-]+(?:\.[\w-]+)*\.\p{L}{2,}",
     "ip": rf"(?<![\w.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\w|\.\d)",
     "iban": r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",
-    "card": r"(?<![\w.+-])[3-6]\d{3}(?<four>[ -]?)\d{4}\k<four>\d{4}\k<four>\d{1,4}(?!\w|-\d)",
+    "card": r"(?<![\w.+-])(?:(?:[3-6]\d|2[2-7])\d{2}(?<four>[ -]?)\d{4}\k<four>\d{4}\k<four>\d{1,4}|3\d{3}(?<six>[ -])\d{6}\k<six>\d{4,5}|[3-6]\d{16,18})(?!\w|-\d)",
     "phone": r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{1,4}(?:[ .-]?\d{2,4}){1,4}(?!\w)|(?<![\w+.-])(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}(?!\w|-\d)",
     "ssn": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?!\w|-\d)",
 }
@@ -149,8 +149,10 @@ def _ascii(value: Column) -> Column:
 
 
 def kind_of(value: Column) -> Column:
-    """The kind of a found value."""
-    return reduce(lambda rest, k: F.when(value.rlike(f"(?U)^(?:{PATTERNS[k]})$"), k).otherwise(rest), reversed(PATTERNS), F.lit("name"))
+    """The kind of a found value; null for a number that looks like a card but fails its checksum."""
+    kind = reduce(lambda rest, k: F.when(value.rlike(f"(?U)^(?:{PATTERNS[k]})$"), k).otherwise(rest), reversed(PATTERNS), F.lit("name"))
+    digits = F.regexp_replace(_ascii(value), r"\D", "")
+    return F.when((kind != "card") | (_with_check_digit(digits) == digits), kind)
 
 
 def normal_form(kind: Column, value: Column) -> Column:

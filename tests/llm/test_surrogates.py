@@ -67,6 +67,17 @@ def test_mentions_in_other_formats_stay_one_value(spark):
     assert new[4][2].startswith("+33 (0)") and re.sub(r"\D", "", new[5][0]) == "1" + re.sub(r"\D", "", new[5][1])
 
 
+def test_only_numbers_with_a_checksum_are_cards(spark):
+    cards = ["2221 0000 0000 0009", "3782 822463 10005", "378282246310005", "3056 930902 5904", "4000000000000000006"]
+    others = ["4111 1111 1111 1112", "5123456789012345", "3782 822463 10006"]
+    by_id, _ = replaced(spark, [*enumerate(cards + others), (99, f"{others[0]} {cards[0]} a@b.org")])
+    for i, card in enumerate(cards):
+        new, n = by_id[i]
+        assert n == 1 and new != card and luhn(new) and re.sub(r"\d", "0", new) == re.sub(r"\d", "0", card)
+    assert [by_id[i + len(cards)] for i in range(len(others))] == [(v, 0) for v in others]
+    assert by_id[99][0].startswith(others[0] + " 2") and by_id[99][1] == 2
+
+
 def test_formats_with_few_values_do_not_run_out(spark):
     values = [f"+1 {i}" for i in range(200, 900)] + [f"{a}@{b}.com" for a in "abcdefghijklmnopqrstuvwxyz" for b in "abcdefghijklmnopqr"] + ["日@本.jp"]
     found = surrogates.assign_surrogates(spark.createDataFrame([(v,) for v in values], "value string"), "k").collect()
