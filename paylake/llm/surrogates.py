@@ -13,7 +13,8 @@ Proposals come from a keyed hash. Those that equal a real value or another
 surrogate are drawn again until none do. After ``SAME_LENGTH`` attempts they
 grow, so that no format runs out of them.
 
-Names are found by their titles. Their words are then replaced wherever the same text repeats them.
+Names are found by what stands before them, such as a title, or by a common
+given name. Their words are then replaced wherever the same text repeats them.
 """
 
 from __future__ import annotations
@@ -46,7 +47,19 @@ _HINT = r"[@\p{Nd}]"
 
 _FEMALE = "Mrs|Ms|Miss|Madam|Dame|Lady|Frau|Fräulein|Madame|Mme|Mademoiselle|Mlle|Señora|Señorita|Sra|Srta|Doña|Signora|Г-жа|Госпожа"
 _MALE = "Mr|Mister|Sir|Herrn?|Monsieur|Señor|Sr|Don|Signor|Г-н|Господин"
-_TITLES = rf"(?:(?:{_FEMALE}|{_MALE})\.? )+"
+_TITLES = rf"(?:(?:{_FEMALE}|{_MALE}|Dr|Doctor|Doktor|Docteur|Doctora?|Prof|Professor|Professeur|Profesora?|Доктор|Профессор)\.? )+"
+_KNOWN_FEMALE = (
+    "Alice|Amanda|Ana|Andrea|Angela|Anna|Anne|Barbara|Birgit|Camille|Carmen|Caroline|Catherine|Charlotte|Christine|Claudia|Deborah|Elena|Elizabeth|Emily|Emma|"
+    "Eva|Hannah|Heike|Helen|Isabel|Isabelle|Jane|Jennifer|Jessica|Julia|Julie|Karen|Katharina|Laura|Linda|Lisa|Lucía|Margaret|Maria|María|Marie|Martina|Mary|"
+    "Monika|Nancy|Nathalie|Nicole|Olivia|Patricia|Petra|Rachel|Rebecca|Sabine|Sandra|Sarah|Sofia|Sophie|Stephanie|Susan|Susanne|Ursula|"
+    "Анна|Елена|Ирина|Мария|Наталья|Ольга|Светлана|Татьяна"
+)
+_KNOWN_MALE = (
+    "Alexander|Andreas|Andrew|Anthony|Antonio|Benjamin|Brian|Carlos|Charles|Christian|Christopher|Daniel|David|Edward|Eric|Fernando|François|Frank|George|Hans|"
+    "Henry|Jacques|James|Jan|Javier|Jean|Jeffrey|John|Jorge|José|Joseph|Joshua|Juan|Jürgen|Kevin|Klaus|Laurent|Luis|Manuel|Markus|Martin|Matthew|Michael|Michel|"
+    "Miguel|Nicolas|Patrick|Paul|Peter|Philippe|Pierre|Richard|Robert|Ronald|Ryan|Stefan|Stephen|Steven|Thomas|Timothy|William|Wolfgang|"
+    "Александр|Алексей|Андрей|Владимир|Дмитрий|Иван|Михаил|Сергей"
+)
 #: Words that often begin a line or sentence and aren't names.
 _COMMON = (
     "The|This|That|These|Those|An?|And|But|Or|If|In|On|At|It|He|She|We|You|They|There|What|When|Where|Who|How|Why|Is|Are|Was|For|From|To|With|My|Our|Your|His|Her|"
@@ -55,9 +68,16 @@ _COMMON = (
 )
 _WORD = rf"(?!(?:{_COMMON})(?![\w'’-]))(?=\p{{Lu}}(?:\p{{L}}|['’]\p{{L}}{{2}}))\p{{Lu}}[\p{{L}}\p{{M}}]*(?:['’-]\p{{L}}[\p{{L}}\p{{M}}]+)*"
 _BETWEEN = r" (?:\p{Lu}\. )?(?:(?:von|van|zu|de|der|den|del|della|di|da|dos|la|le|du|al|bin|ibn) )*"
-_BEFORE = rf"(?:{_TITLES}{_BETWEEN[1:]})?"
+_INTRODUCED = (
+    r"(?:[Mm]y name is|[Mm]ein Name ist|[Ii]ch heiße|[Jj]e m['’]appelle|[Mm]e llamo|[Mm]i nombre es|[Мм]еня зовут|[Ss]igned(?: by)?:?|Name:|Contact:) "
+    r"|(?:[Rr]egards|[Ss]incerely|[Ww]ishes|[Yy]ours|Best|Cheers|Thanks|Grüßen?|Grüße|Cordialement|Atentamente|Saludos|[Уу]важением)[,.!]?\s*\n\s*(?=[^\n]{2,40}(?:\n|\z))"
+)
+_BEFORE = rf"(?:{_INTRODUCED})?(?:{_TITLES}{_BETWEEN[1:]})?"
 #: A name with what tells that it is one.
-_PERSON = rf"(?U)(?<!\w){_TITLES}{_BETWEEN[1:]}{_WORD}(?:{_BETWEEN}{_WORD})?"
+_PERSON = (
+    rf"(?U)(?<!\w)(?:(?=\p{{Lu}})(?:{_TITLES}{_BETWEEN[1:]}|(?=(?:{_KNOWN_FEMALE}|{_KNOWN_MALE}){_BETWEEN}\p{{Lu}}\p{{L}}))|(?:{_INTRODUCED})(?:{_TITLES})?)"
+    rf"{_WORD}(?:{_BETWEEN}{_WORD}){{0,2}}"
+)
 
 _DIGITS = "".join(c for c in map(chr, range(128, sys.maxunicode + 1)) if unicodedata.category(c) == "Nd")
 _ASCII_DIGITS = "".join(str(unicodedata.decimal(c)) for c in _DIGITS)
@@ -199,7 +219,7 @@ def _name_words(person: Column) -> Column:
 def name_roles(people: DataFrame) -> DataFrame:
     """``people(person)`` -> ``(form, given, female)``: whether a word is mostly a given name, and mostly a woman's."""
     person = F.col("person")
-    female = F.when(person.rlike(rf"(?U)\b(?:{_FEMALE})\b"), 1).when(person.rlike(rf"(?U)\b(?:{_MALE})\b"), -1).otherwise(0)
+    female = F.when(person.rlike(rf"(?U)\b(?:{_FEMALE}|{_KNOWN_FEMALE})\b"), 1).when(person.rlike(rf"(?U)\b(?:{_MALE}|{_KNOWN_MALE})\b"), -1).otherwise(0)
     words = people.select(female.alias("female"), _name_words(person).alias("words"))
     words = words.select("female", F.size("words").alias("n"), F.posexplode("words").alias("place", "word"))
     given = F.when(F.col("place") < F.col("n") - 1, 1).otherwise(-1)

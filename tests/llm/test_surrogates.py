@@ -78,6 +78,28 @@ def test_only_numbers_with_a_checksum_are_cards(spark):
     assert by_id[99][0].startswith(others[0] + " 2") and by_id[99][1] == 2
 
 
+@pytest.mark.parametrize(
+    "text, hidden, n",
+    [
+        ("We met Anna Schmidt. Later Schmidt left, and Anna's bag stayed.", "Anna Schmidt", 3),
+        ("Prof. Dr. Anna Schmidt spoke", "Anna Schmidt", 1),
+        ("Frau Schmidt kam. Dann ging Schmidt.", "Schmidt", 2),
+        ("hello, my name is Zadie Okonkwo and", "Zadie Okonkwo", 1),
+        ("See you soon.\nKind regards,\nZadie Okonkwo", "Zadie Okonkwo", 1),
+        ("Herr von Berg und Ms O'Brien-Jones", "Berg O'Brien-Jones", 2),
+    ],
+)
+def test_names_are_found_by_several_signs(spark, text, hidden, n):
+    new, count = replaced(spark, [(1, text)])[0][1]
+    assert count == n and not any(word in new for word in hidden.split())
+    assert len(new.split()) == len(text.split()) and new.split()[0] == text.split()[0]
+
+
+def test_common_words_are_no_names(spark):
+    text = "Mr A. came. A man said so.\nThanks,\nThe whole team\nThe end, with best regards\nThe"
+    assert replaced(spark, [(1, text)])[0][1] == (text, 0)
+
+
 def test_formats_with_few_values_do_not_run_out(spark):
     values = [f"+1 {i}" for i in range(200, 900)] + [f"{a}@{b}.com" for a in "abcdefghijklmnopqrstuvwxyz" for b in "abcdefghijklmnopqr"] + ["日@本.jp"]
     found = surrogates.assign_surrogates(spark.createDataFrame([(v,) for v in values], "value string"), "k").collect()
