@@ -172,5 +172,7 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, text: str = "text",
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """``docs`` without the rows that share a window with the benchmark; rows without an id stay."""
-    dropped = benchmark_overlap(docs, benchmark, text, key).filter("contaminated").select(key).distinct()
-    return docs.join(dropped, key, "left_anti").select(*docs.columns)
+    row = F.struct(F.col(key).alias("id"), F.xxhash64(text).alias("hash")).alias("row")
+    dropped = benchmark_overlap(docs.select(row, F.col(text).alias(text)), benchmark, text, "row").filter("contaminated")
+    dropped = dropped.select(F.col("row.id").alias("dropped_id"), F.col("row.hash").alias("dropped_hash")).distinct()
+    return docs.join(dropped, (F.col(key) == F.col("dropped_id")) & (F.xxhash64(text) == F.col("dropped_hash")), "left_anti")

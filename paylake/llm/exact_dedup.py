@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paylake.session import cut_lineage
+
 FAN_IN = 16
 _DIGEST = ("digest", "check", "size")
 
@@ -72,6 +74,13 @@ def text_classes(docs: DataFrame, text: str = "text", key: str = "doc_id", keep:
 
 
 def drop_copies(docs: DataFrame, text: str = "text", key: str = "doc_id", keep: str = "largest") -> DataFrame:
-    """``docs`` without the rows whose text another row already holds; columns unchanged."""
-    dropped = text_classes(docs, text, key, keep).filter(~F.col("kept")).select(key).distinct()
-    return docs.join(dropped, key, "left_anti").select(*docs.columns)
+    """One row of ``docs`` for each text; columns unchanged. Of rows that share text and id, any one stays."""
+    classes = text_classes(docs, text, key, keep).groupBy(F.col(key).alias("class_id"), F.col("text_sha256").alias("class_text"), "kept")
+    listed = cut_lineage(classes.agg(F.count("*").alias("copies")).filter("not kept or copies > 1"))
+    rows = docs.select(F.struct("*").alias("row"), F.col(key).alias("id"), F.sha2(F.coalesce(F.col(text), F.lit("")), 256).alias("digest"))
+    same = F.col("id").eqNullSafe(F.col("class_id")) & (F.col("digest") == F.col("class_text"))
+    stay = rows.join(listed, same, "left_anti").select("row")
+    tied = listed.filter("kept")
+    if not tied.isEmpty():
+        stay = stay.unionByName(rows.join(tied, same, "left_semi").groupBy("id", "digest").agg(F.first("row").alias("row")).select("row"))
+    return stay.select("row.*")

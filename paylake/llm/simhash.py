@@ -240,7 +240,16 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", wo
 
 
 def drop_near_copies(docs: DataFrame, text: str = "text", key: str = "doc_id", words: int = 4, radius: int = 4) -> DataFrame:
-    """``docs`` with only the smallest id of each near-duplicate group; rows without an id stay."""
-    found = near_duplicates(docs, text, key, words, radius)
-    dropped = found.filter(F.col("component_id") != F.col(key)).select(key).distinct()
-    return docs.join(dropped, key, "left_anti").select(*docs.columns)
+    """``docs`` with only the smallest id of each near-duplicate group; rows without an id stay.
+
+    Another text under the id of a dropped row stays.
+    """
+    prints = docs.select(F.col(key).alias("id"), F.xxhash64(text).alias("hash"), fingerprint(F.col(text), words).alias("fingerprint"))
+    prints = cut_lineage(prints.filter("id is not null"))
+    # Fingerprints stand for themselves, as different texts under one id aren't near copies.
+    groups = near_duplicate_groups(prints.select(F.col("fingerprint").alias("id"), "fingerprint"), radius)
+    found = prints.join(groups, "fingerprint")
+    smallest = found.groupBy("component_id").agg(F.min("id").alias("kept_id"))
+    dropped = found.join(smallest, "component_id").filter(F.col("id") != F.col("kept_id"))
+    dropped = dropped.select(F.col("id").alias("dropped_id"), F.col("hash").alias("dropped_hash")).distinct()
+    return docs.join(dropped, (F.col(key) == F.col("dropped_id")) & (F.xxhash64(text) == F.col("dropped_hash")), "left_anti")

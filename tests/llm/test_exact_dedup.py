@@ -46,5 +46,11 @@ def test_dropping_copies_keeps_columns_and_rows_without_id(spark):
     assert None in ids and 7 not in ids and 8 in ids and 0 not in ids and 1 in ids
 
 
+def test_one_row_of_each_text_stays(spark):
+    rows = [(5, "a"), (5, "b"), (9, "a"), (9, "a"), (None, "a"), (None, "c"), (None, "c"), (7, None), (None, "")]
+    kept = exact_dedup.drop_copies(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    assert sorted(map(tuple, kept), key=repr) == sorted([(5, "b"), (9, "a"), (None, "c"), (7, None)], key=repr)
+
+
 def test_empty_table(spark):
     assert exact_dedup.text_classes(documents(spark, [])).count() == 0
