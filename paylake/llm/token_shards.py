@@ -30,8 +30,6 @@ from tokenizers.pre_tokenizers import ByteLevel
 BLOCK_TOKENS = 1 << 20
 #: A pair is replaced when it occurs at least so often in its block.
 FREQUENT = 16
-#: Replacing ends when a round removes less than this share of the symbols.
-LEAST_GAIN = 0.03
 #: Chunks of text whose ids a task remembers, and the length up to which it does.
 REMEMBERED, LONGEST = 400_000, 40
 END_ID = 0
@@ -123,6 +121,8 @@ def compress(ids: np.ndarray, sizes: np.ndarray, terminals: int) -> tuple[np.nda
         starts = np.flatnonzero(np.diff(pairs, prepend=-1))
         counts = np.diff(starts, append=len(pairs))
         frequent = np.flatnonzero(counts >= FREQUENT)
+        if not len(frequent):
+            break
         frequent = frequent[np.argsort(-counts[frequent], kind="stable")]
         ranks = np.full(len(counts), len(frequent))
         ranks[frequent] = np.arange(len(frequent))
@@ -134,8 +134,6 @@ def compress(ids: np.ndarray, sizes: np.ndarray, terminals: int) -> tuple[np.nda
         first = np.flatnonzero(here != before)
         place = candidates - first[np.searchsorted(first, candidates, side="right") - 1]
         taken = candidates[(place % 2 == 0) & ((place > 0) | (here[candidates] < before[candidates]))]
-        if len(taken) < LEAST_GAIN * len(symbols):
-            break
         used = np.bincount(here[taken], minlength=len(frequent)) > 0
         symbols[taken] = base + (np.cumsum(used) - 1)[here[taken]]
         made = pairs[starts[frequent[used]]]

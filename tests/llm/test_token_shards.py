@@ -42,6 +42,14 @@ def test_grammar_round_trip_and_random_access(kinds):
         assert (shards.ids_between(block, a, b) == ids[a:b]).all()
 
 
+def test_no_frequent_pair_remains():
+    """Varied ids, in which every round of replacing removes few symbols."""
+    ids = np.random.default_rng(1).zipf(1.3, 60_000).clip(max=3000).astype(np.uint32)
+    rules, _, symbols, _ = shards.compress(ids, np.array([len(ids)]), 3001)
+    assert (shards.expand(symbols, rules, 3001) == ids).all()
+    assert np.unique(symbols[:-1] * 10**6 + symbols[1:], return_counts=True)[1].max() < shards.FREQUENT
+
+
 @pytest.mark.parametrize("source", ["small", "odd"])
 def test_files_hold_all_ids_in_order(spark, sf_small, scratch_dir, tokenizer, monkeypatch, source):
     monkeypatch.setattr(shards, "BLOCK_TOKENS", 5000)
