@@ -17,6 +17,7 @@ from paylake.llm import (
     chat_repair,
     decontaminate,
     exact_dedup,
+    fill_in_middle,
     language,
     main_text,
     secret_ledger,
@@ -129,3 +130,9 @@ def anonymised_documents(spark: SparkSession, base: str) -> DataFrame:
 def training_conversations(spark: SparkSession, base: str) -> DataFrame:
     """Every conversation with its roles in legal order, as training text."""
     return chat_repair.format_conversations(read_table(spark, base, "conversations"))
+
+
+def filled_in_middles(spark: SparkSession, base: str) -> DataFrame:
+    """How every document is rearranged for filling in its middle, and that it can be restored."""
+    done = fill_in_middle.round_trip(fill_in_middle.rearranged_pieces(_documents(spark, base)))
+    return done.select(F.col("id").alias("doc_id"), "n", "form", "prefix_chars", "middle_chars", "output_sha256", "restored_sha256")
