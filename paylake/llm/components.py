@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,3 +52,17 @@ def components(links: DataFrame) -> DataFrame:
             break
         before = after
     return edges.select("node", F.col("peer").alias("component"))
+
+
+def lowest_linked(count: int, pairs: Iterator[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """The lowest row that each of ``count`` rows reaches over links; for the rows one task holds."""
+    root = np.arange(count)
+    for i, j in pairs:
+        while len(i):
+            a, b = root[i], root[j]
+            apart = a != b
+            i, j, a, b = i[apart], j[apart], a[apart], b[apart]
+            np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+            while (deeper := root[root] != root).any():
+                root[deeper] = root[root[deeper]]
+    return root

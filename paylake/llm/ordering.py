@@ -21,19 +21,19 @@ def numbered(rows: DataFrame, group: str, *order: str) -> DataFrame:
     """
     # Stored first, since choosing the ranges reads the rows once more.
     ranged = cut_lineage(rows).repartitionByRange(group, *order).sortWithinPartitions(group, *order)
-    ranged = cut_lineage(ranged.withColumn("at", F.monotonically_increasing_id()))
-    ranged = ranged.withColumn("task", F.shiftright("at", 33))
+    ranged = cut_lineage(ranged.withColumn("_at", F.monotonically_increasing_id()))
+    ranged = ranged.withColumn("_task", F.shiftright("_at", 33))
     of_group = Window.partitionBy(group)
-    before = of_group.orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
-    runs = ranged.groupBy(group, "task").agg(F.min("at").alias("first"), F.count("*").alias("n"))
+    before = of_group.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    runs = ranged.groupBy(group, "_task").agg(F.min("_at").alias("_first"), F.count("*").alias("n"))
     runs = cut_lineage(
         runs.select(
             group,
-            "task",
-            (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first")).alias("shift"),
+            "_task",
+            (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("_first")).alias("_shift"),
             F.sum("n").over(of_group).alias("group_size"),
         )
     )
     if runs.count() <= MAX_BROADCAST_RUNS:
         runs = F.broadcast(runs)
-    return ranged.join(runs, [group, "task"]).withColumn("place", F.col("at") + F.col("shift")).drop("at", "task", "shift")
+    return ranged.join(runs, [group, "_task"]).withColumn("place", F.col("_at") + F.col("_shift")).drop("_at", "_task", "_shift")

@@ -18,6 +18,7 @@ from paylake.llm import (
     decontaminate,
     exact_dedup,
     fill_in_middle,
+    grid_order_join,
     language,
     main_text,
     secret_ledger,
@@ -136,3 +137,9 @@ def filled_in_middles(spark: SparkSession, base: str) -> DataFrame:
     """How every document is rearranged for filling in its middle, and that it can be restored."""
     done = fill_in_middle.round_trip(fill_in_middle.rearranged_pieces(_documents(spark, base)))
     return done.select(F.col("id").alias("doc_id"), "n", "form", "prefix_chars", "middle_chars", "output_sha256", "restored_sha256")
+
+
+def similar_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """Every vector's links to others of its label, and whether it stays as the first of its group."""
+    found = grid_order_join.linked_vectors(spread(read_table(spark, base, "embeddings")))
+    return found.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))

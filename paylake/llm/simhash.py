@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paylake.llm.components import components
+from paylake.llm.components import components, lowest_linked
 from paylake.session import cut_lineage
 
 BITS = 64
@@ -116,20 +116,6 @@ def _exceeds(counter: list[np.ndarray], radius: int) -> np.ndarray:
     return hit
 
 
-def _forest(count: int, pairs: Iterator[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-    """Each row's lowest linked row."""
-    root = np.arange(count)
-    for i, j in pairs:
-        while len(i):
-            a, b = root[i], root[j]
-            apart = a != b
-            i, j, a, b = i[apart], j[apart], a[apart], b[apart]
-            np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
-            while (deeper := root[root] != root).any():
-                root[deeper] = root[root[deeper]]
-    return root
-
-
 def _link_sets(radius: int):
     """Compare the fingerprints of each candidate set; batches arrive sorted by set."""
 
@@ -137,7 +123,7 @@ def _link_sets(radius: int):
         sets, prints, nodes = (rows.column(c).to_numpy() for c in ("candidates", "fingerprint", "node"))
         starts = np.flatnonzero(np.r_[True, sets[1:] != sets[:-1]])
         ends = np.repeat(np.r_[starts[1:], len(sets)], np.diff(np.r_[starts, len(sets)]))
-        root = _forest(len(sets), close_pairs(prints.view(np.uint64), ends, radius))
+        root = lowest_linked(len(sets), close_pairs(prints.view(np.uint64), ends, radius))
         child = np.flatnonzero(root != np.arange(len(sets)))
         return pa.RecordBatch.from_arrays([pa.array(nodes[child]), pa.array(nodes[root[child]])], ["a", "b"])
 
