@@ -34,7 +34,8 @@ _HIGHEST = 21
 _DIGITS = 64
 _FOREST = "*"
 
-PROOF = "array<struct<before:string,after:string>>"
+#: For each level, the digests left and right of the path.
+PROOF = T.ArrayType(T.StructType().add("before", "string").add("after", "string"))
 
 
 def row_digest(*columns: str | Column) -> Column:
@@ -159,6 +160,6 @@ def inclusion_proofs(rows: DataFrame, group: str = "lang", key: str = "doc_id",
     above = above.select(F.col("tree").alias("of_tree"), F.col("part").alias("of_part"), "subroot", F.coalesce("steps", none).alias("steps"))
 
     result = T.StructType([placed.schema["leaf"], placed.schema["row"], T.StructField("subroot", T.StringType())])
-    result.add("proof", T._parse_datatype_string(PROOF))
+    result.add("proof", PROOF)
     proofs = placed.groupBy("tree", "part").cogroup(above.groupBy("of_tree", "of_part")).applyInArrow(_expand, result)
     return proofs.select("row.*", F.col("leaf").alias(leaf), "subroot", F.lit(root and root["digest"]).cast("string").alias("root"), "proof")
