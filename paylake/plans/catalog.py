@@ -11,12 +11,13 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paylake.operators import amendments as amend
 from paylake.operators import ingest, landing
 from paylake.operators import logs as logops
 from paylake.operators import transactions as txnops
-from paylake.plans import jobs, tables, views
+from paylake.plans import jobs, log_rollup, tables, views
 from paylake.sources.tables import read_table, spread, table_path
 from paylake.session import cut_lineage, work_path
 from paylake.streaming import load as stream_load
@@ -302,6 +303,17 @@ def roll_up_log_files(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(root + "/metrics")
 
 
+def incremental_hourly_error_metrics(spark: SparkSession, base: str, since: str = "2026-05-25 00:00:00") -> DataFrame:
+    """The hourly rollup after the files that landed from ``since`` on were folded in, and which hours they touched."""
+    store, lines = _fresh(spark, "log_rollup"), _lines(spark, base)
+    landed = read_table(spark, base, "file_listing").filter(F.col("modified_at") >= F.lit(since).cast("timestamp_ntz"))
+    landed = landed.select(F.col("path").alias("file_name"))
+    log_rollup.fold_log_lines(spark, lines.join(landed, "file_name", "left_anti"), store)
+    last = log_rollup.fold_log_lines(spark, lines.join(landed, "file_name", "left_semi"), store)
+    metrics = log_rollup.stored_error_metrics(spark, store)
+    return metrics.withColumn("recomputed", F.col("number") == (last or 0)).drop("number")
+
+
 # Views and layouts (these write).
 
 

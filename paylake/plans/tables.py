@@ -28,7 +28,7 @@ TXN_COLUMNS = tuple(f.name for f in TXN_SCHEMA.fields)
 LAYOUT_SCHEMA = T.StructType([*TXN_SCHEMA.fields, T.StructField("transaction_date", T.DateType())])
 
 
-def read_if_exists(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
+def read_if_exists(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame | None:
     """The Parquet dataset at ``path``, or None when nothing is there."""
     reader = spark.read.schema(schema) if schema is not None else spark.read
     try:

@@ -20,8 +20,8 @@ LINES = pa.schema({"file_name": pa.string(), "line_no": pa.int64(), "line": pa.s
 _BATCH_LINES = 10_000
 
 
-def read_archives(spark: SparkSession, location: str) -> DataFrame:
-    """Files below ``location`` as ``path, content``."""
+def read_archives(spark: SparkSession, location: str | list[str]) -> DataFrame:
+    """Files at or below ``location`` as ``path, content``."""
     return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(location).select("path", "content")
 
 
