@@ -17,7 +17,8 @@ from paylake.operators import amendments as amend
 from paylake.operators import ingest, landing
 from paylake.operators import logs as logops
 from paylake.operators import transactions as txnops
-from paylake.plans import jobs, log_rollup, tables, views
+from paylake.plans import jobs, log_rollup, tables, transaction_table, views
+from paylake.sources.files import list_files
 from paylake.sources.tables import read_table, spread, table_path
 from paylake.session import cut_lineage, work_path
 from paylake.streaming import load as stream_load
@@ -338,9 +339,14 @@ def layout_transactions_by_date_status(spark: SparkSession, base: str) -> DataFr
 
 
 def transactions_in_date_range(spark: SparkSession, base: str, start: str = "2026-04-01", end: str = "2026-04-07") -> DataFrame:
-    path = _fresh(spark, "by_date")
-    tables.write_by_date(_txn(spark, base), path)
-    return tables.read_date_range(spark, path, start, end)
+    """Rows of some days from the stored transactions laid out by day, which is done once for each state of their files."""
+    files = list_files(spark, table_path(base, "txn_store"))
+    state = files.agg(F.hex(F.bit_xor(F.xxhash64("path", "size_bytes", "modified_at")))).first()[0]
+    name = f"paylake_by_date_{state}"
+    if not spark.catalog.tableExists(name):
+        transaction_table.create(spark, name, _txn(spark, base), _fresh(spark, "by_date"))
+    day = F.col(transaction_table.DAY)
+    return spark.table(name).filter(day.between(F.lit(start).cast("date"), F.lit(end).cast("date"))).select(*tables.TXN_COLUMNS)
 
 
 # Streams: each runs to the end of the available input, then returns its current result.

@@ -1,5 +1,4 @@
-"""Jobs that write: the transaction load, the hourly log rollup, the summary
-refresh and the amendment merge.
+"""Jobs that write: the transaction load and the hourly log rollup.
 
 Each job validates and computes everything first, cuts the lineage with a
 reliable checkpoint in the shared checkpoint folder (so the rows validated
@@ -16,11 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylake.functions.parse import to_day
-from paylake.operators import amendments as amend
 from paylake.operators import ingest, landing
 from paylake.operators import logs as logops
 from paylake.operators.transactions import daily_transaction_summary
-from paylake.plans.tables import TXN_COLUMNS, ensure_table, read_if_exists
+from paylake.plans.tables import TXN_COLUMNS, ensure_table
 from paylake.session import cut_lineage, prepare, work_path
 from paylake.sources.log_archives import archive_lines, read_archives
 from paylake.sources.transaction_files import file_records
@@ -182,49 +180,3 @@ def refreshed_summary(previous: DataFrame, table_after: DataFrame, inserted: Dat
     kept = previous.join(touched, previous["transaction_date"].eqNullSafe(touched["transaction_date"]), "left_anti")
     fresh = daily_transaction_summary(hit).select(*SUMMARY_COLUMNS)
     return kept.select(*SUMMARY_COLUMNS).unionByName(fresh).orderBy(day.desc_nulls_first(), F.col("status").asc_nulls_last())
-
-
-def refresh_daily_summary(spark: SparkSession, table_path: str, summary_path: str, inserted: DataFrame) -> None:
-    """Rewrite only the touched day folders of the stored summary at ``summary_path``.
-
-    The summary is partitioned by ``transaction_date`` and written with
-    dynamic partition overwrite, so days the load did not touch are not
-    rewritten. A missing summary is built in full. Running it twice gives
-    the same rows.
-    """
-    prepare(spark)
-    table_after = spark.read.parquet(table_path)
-    previous = read_if_exists(spark, summary_path)
-    if previous is None:
-        out = daily_transaction_summary(table_after)
-        out.write.mode("overwrite").partitionBy("transaction_date").parquet(summary_path)
-        return
-    touched = inserted.select(to_day("ts").alias("transaction_date")).distinct()
-    on_day = table_after.withColumn("_day", to_day("ts"))
-    hit = on_day.join(touched, on_day["_day"].eqNullSafe(touched["transaction_date"]), "left_semi").drop("_day")
-    fresh = _checkpointed(spark, daily_transaction_summary(hit))
-    (
-        fresh.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("transaction_date")
-        .parquet(summary_path)
-    )
-
-
-def apply_amendments(spark: SparkSession, table_path: str, amendments: DataFrame, output_path: str, rejects_path: str | None = None) -> dict:
-    """Write the amended table as a new dataset at ``output_path``.
-
-    The new version is complete (with its success marker) before anyone
-    switches to it, which makes the change atomic for readers; the old
-    version stays untouched. Rejected amendments and their rule go to
-    ``rejects_path``. Re-applying the same amendments gives the same table.
-    """
-    prepare(spark)
-    store = spark.read.parquet(table_path)
-    amended = amend.apply_transaction_amendments(store, amendments)
-    amended.write.mode("errorifexists").parquet(output_path)
-    rejected = None
-    if rejects_path:
-        amend.rejected_amendments(amendments, store).write.mode("overwrite").parquet(rejects_path)
-        rejected = spark.read.parquet(rejects_path).count()
-    return {"rows": spark.read.parquet(output_path).count(), "rejected": rejected}

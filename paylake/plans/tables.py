@@ -61,7 +61,8 @@ def table_status(spark: SparkSession, path: str) -> DataFrame:
     return df.agg(F.when(n == 0, "empty").otherwise("populated").alias("state"), n.alias("row_count"))
 
 
-def _with_day(txn: DataFrame) -> DataFrame:
+def with_day(txn: DataFrame) -> DataFrame:
+    """The table's columns and the calendar date of ``ts`` as ``transaction_date``."""
     return txn.select(*TXN_COLUMNS, to_day("ts").alias("transaction_date"))
 
 
@@ -75,7 +76,7 @@ def write_by_date(txn: DataFrame, path: str, sort_by_status: bool = False) -> No
     day-and-status read skip most of a day. Status stays a data column, so
     NULL and empty text survive unchanged.
     """
-    out = _with_day(txn).hint("rebalance", "transaction_date")
+    out = with_day(txn).hint("rebalance", "transaction_date")
     if sort_by_status:
         out = out.sortWithinPartitions("transaction_date", "status")
     out.write.mode("overwrite").partitionBy("transaction_date").parquet(path)
