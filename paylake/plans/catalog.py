@@ -17,7 +17,7 @@ from paylake.operators import amendments as amend
 from paylake.operators import ingest, landing
 from paylake.operators import logs as logops
 from paylake.operators import transactions as txnops
-from paylake.plans import jobs, log_rollup, tables, transaction_table, views
+from paylake.plans import active_users, jobs, log_rollup, tables, transaction_table, views
 from paylake.sources.files import list_files
 from paylake.sources.tables import read_table, spread, table_path
 from paylake.session import cut_lineage, work_path
@@ -112,6 +112,13 @@ def status_normalized_daily_summary(spark: SparkSession, base: str) -> DataFrame
     return txnops.status_normalized_daily_summary(_txn(spark, base))
 
 
+def rolling_active_users(spark: SparkSession, base: str) -> DataFrame:
+    """Exact daily, weekly and monthly active users, from the users that a load stored."""
+    store = _fresh(spark, "active_users")
+    active_users.store_load(_txn(spark, base), store, "first")
+    return active_users.rolling_active_users(active_users.stored_users(spark, store))
+
+
 # Amendments.
 
 
