@@ -12,7 +12,7 @@ import hashlib
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SPAN = "struct<start:int,rule:int,end:int,kind:string>"
@@ -48,30 +48,34 @@ def rules_version(rules: tuple[Rule, ...]) -> str:
     return hashlib.sha256(repr(rules).encode()).hexdigest()[:16]
 
 
-def _spans(text: Column, number: int, rule: Rule) -> Column:
-    """Where a rule matches, by code points.
-
-    A match begins at the first place after the one before it where its text
-    occurs: had the text occurred earlier, the pattern would have matched
-    there.
-    """
+def _matches(text: Column, number: int, rule: Rule) -> Column:
+    """A rule's matches in order, each with the characters since the one before it and its own length."""
     matches = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0))
 
-    def add(done: Column, match: Column) -> Column:
-        start = F.position(match, text, done.at)
-        end = start + F.char_length(match)
-        long_enough = F.char_length(F.regexp_extract(match, rule.pattern, rule.value) if rule.value else match) >= rule.least
-        span = F.struct((start - 1).alias("start"), F.lit(number).alias("rule"), (end - 1).alias("end"), F.lit(rule.kind).alias("kind"))
-        return F.struct(end.alias("at"), F.when(long_enough, F.array_append(done.spans, span)).otherwise(done.spans).alias("spans"))
+    def measured(match: Column, i: Column) -> Column:
+        value = F.regexp_extract(match, rule.pattern, rule.value) if rule.value else match
+        return F.struct(F.lit(number).alias("rule"), i.alias("nth"), F.char_length(match).alias("length"), (F.char_length(value) >= rule.least).alias("real"))
 
-    none = F.array().cast(f"array<{SPAN}>")
-    found = F.aggregate(matches, F.struct(F.lit(1).alias("at"), none.alias("spans")), add, lambda done: done.spans)
-    return F.when(F.contains(text, F.lit(rule.hint)), found).otherwise(none) if rule.hint else found
+    gaps = F.transform(F.split(text, rule.pattern, -1), lambda gap: F.char_length(gap))
+    found = F.zip_with(F.transform(matches, measured), F.slice(gaps, 1, F.size(matches)), lambda match, gap: match.withField("gap", gap))
+    return F.when(F.contains(text, F.lit(rule.hint)), found).otherwise(F.array()) if rule.hint else found
 
 
-def find_secrets(text: Column, rules: tuple[Rule, ...] = RULES) -> Column:
-    """All spans of a text column, by start and then in the order of the rules; none for null."""
-    return F.array_sort(F.concat(*(_spans(F.coalesce(text, F.lit("")), i, rule) for i, rule in enumerate(rules))))
+def find_secrets(texts: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """``texts(blob, text)`` with ``spans`` in place of the text, by start and then in the order of the rules.
+
+    Each text is cut at its matches once, and where a match lies is the sum of
+    the lengths before it. This runs over one row for each match, so a text may
+    hold any number of them.
+    """
+    every = F.concat(*(_matches(F.col("text"), i, rule) for i, rule in enumerate(rules)))
+    rows = texts.withColumn("row", F.monotonically_increasing_id())
+    rows = rows.select("blob", "row", F.explode_outer(every).alias("match")).select("blob", "row", "match.*").repartition("row")
+    until = F.sum(F.col("gap") + F.col("length")).over(Window.partitionBy("row", "rule").orderBy("nth"))
+    kind = F.element_at(F.array(*(F.lit(rule.kind) for rule in rules)), F.col("rule") + 1)
+    span = F.struct((until - F.col("length")).alias("start"), "rule", until.alias("end"), kind.alias("kind")).cast(SPAN)
+    spans = F.sort_array(F.collect_list(F.when(F.col("real"), F.col("span"))))
+    return rows.withColumn("span", span).groupBy("row", "blob").agg(spans.alias("spans")).drop("row")
 
 
 def read_ledger(docs: DataFrame, path: str) -> DataFrame:
@@ -98,7 +102,7 @@ def scan(docs: DataFrame, ledger: str, text: str = "text", key: str = "doc_id",
     known = read_ledger(docs, ledger).filter(F.col("rules") == version)
     unseen = rows.groupBy("blob").agg(F.min("id").alias("holder")).join(known, "blob", "left_anti")
     texts = rows.join(unseen.withColumnRenamed("blob", "wanted"), F.col("id").eqNullSafe(F.col("holder")) & (F.col("blob") == F.col("wanted")))
-    found = texts.select(F.lit(version).alias("rules"), "blob", find_secrets(F.col("text"), rules).alias("spans"))
+    found = find_secrets(texts.select("blob", "text"), rules).select(F.lit(version).alias("rules"), "blob", "spans")
     found.write.mode("append").parquet(ledger)
 
     findings = read_ledger(docs, ledger).filter((F.col("rules") == version) & (F.size("spans") > 0)).select("blob", "spans").distinct()
