@@ -7,19 +7,26 @@ container that works for its neighbours. A page without the winning path uses
 its own best one. Headline, lead and smaller sections often stand around the
 container with most text, so the containers around it are taken in as long as
 they add article text.
+
+Names such as ``sidebar`` mark a part as surroundings, unless the part turns
+out to hold the article: themes also name a page's outer container ``no-sidebar``.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from html.parser import HTMLParser
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: The pages of each host meet its winning path in so many parts, so that a large host isn't one task's work.
+from paylake.session import cut_lineage
+
+#: The hosts' winning paths are broadcast up to this size, so that pages aren't shuffled to meet them.
+MAX_BROADCAST_BYTES = 64 << 20
+#: Beyond it, the pages of each host meet its path in so many parts, so that a large host isn't one task's work.
 HOST_PARTS = 32
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -38,20 +45,31 @@ ASIDE_NAMES = set(
     "disqus respond reply replies cookie cookies consent gdpr notice notices alert popup modal overlay newsletter subscribe signup "
     "login search pagination pager toolbar complementary contentinfo hidden".split()
 )
+#: Words that make a header part of the article. Of such a header, as of one in ``<article>``, the headings count.
+ARTICLE_NAMES = set("article entry post story".split())
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 #: An opening tag of the first kind ends an open element of the second, up to a container.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
+#: A page without a headline has its article in a named part that holds so many times the text outside all of them.
+LITTLE = 20
+#: Whether text in an element counts.
+NO, HEADING, YES = range(3)
+
 _NAMES = re.compile(r"[a-z]+")
 _SPACE = re.compile(r"\s+")
 
 
 class _Page(HTMLParser):
-    """Collects ``(container path, text, characters in links)`` for each block outside asides."""
+    """Collects ``(container path, text, characters in links)`` for each block."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, str]] = []  # tag, whether its text counts, path of its container
-        self.blocks: list[tuple[str, str, int]] = []
+        # Tag, whether its text counts, named asides around it, path of its container.
+        self.open: list[tuple[str, int, tuple[int, ...], str]] = []
+        self.found: list[tuple[tuple[int, ...], tuple[str, str, int]]] = []
+        self.asides = 0
+        self.headed: set[int] = set()  # asides that hold an article or its headline; 0 stands for the page outside them
         self.text: list[str] = []
         self.linked = self.links = 0
 
@@ -65,8 +83,7 @@ class _Page(HTMLParser):
             return
         if tag in INLINE:
             self.links += tag == "a"
-            wanted, path = self.open[-1][1:] if self.open else (True, "")
-            self.open.append((tag, wanted, path))
+            self.open.append((tag, *(self.open[-1][1:] if self.open else (YES, (), ""))))
             return
         self.end_block()
         if tag == "hr":
@@ -79,14 +96,27 @@ class _Page(HTMLParser):
                     self.cut(i)
                 elif self.open[i][0] not in INLINE and self.open[i][0] not in LEAVES - {"ul", "ol", "dl", "table"}:
                     break
-        wanted, path = self.open[-1][1:] if self.open else (True, "")
+        wanted, asides, path = self.open[-1][1:] if self.open else (YES, (), "")
         named = {k: v for k, v in attrs if v and k in ("class", "id", "role")}
         words = {w for v in named.values() for w in _NAMES.findall(v.lower())}
-        wanted = wanted and tag not in HIDDEN and tag not in ASIDE and (tag in ("html", "body", "main", "article") or words.isdisjoint(ASIDE_NAMES))
+        aside = not words.isdisjoint(ASIDE_NAMES)
+        if tag in HIDDEN:
+            wanted = NO
+        elif wanted == HEADING and tag in HEADINGS:
+            wanted = YES
+        elif wanted == YES and (tag == "header" or "header" in words) and (not words.isdisjoint(ARTICLE_NAMES) or any(x[0] == "article" for x in self.open)):
+            wanted = HEADING
+        elif tag in ASIDE:
+            wanted = NO
+        elif aside and tag not in ("html", "body", "main", "article"):
+            self.asides += 1
+            asides = (*asides, self.asides)
+        if wanted and (tag in ("h1", "main") or (tag == "article" and not aside)):
+            self.headed.update(asides or (0,))
         if tag not in LEAVES:
             kind = next(iter(_NAMES.findall(named.get("class", named.get("id", "")).lower())), "")
             path = f"{path}/{tag}.{kind}" if kind else f"{path}/{tag}"
-        self.open.append((tag, wanted, path))
+        self.open.append((tag, wanted, asides, path))
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
@@ -107,23 +137,41 @@ class _Page(HTMLParser):
         del self.open[depth:]
 
     def handle_data(self, data: str) -> None:
-        if not self.open or self.open[-1][1]:
+        if not self.open or self.open[-1][1] == YES:
             self.text.append(data)
             self.linked += len(data) * bool(self.links)
 
     def end_block(self) -> None:
         if self.text:
             if text := _SPACE.sub(" ", "".join(self.text)).strip():
-                self.blocks.append((self.open[-1][2] if self.open else "", text, self.linked))
+                asides, path = self.open[-1][2:] if self.open else ((), "")
+                self.found.append((asides, (path, text, self.linked)))
             self.text, self.linked = [], 0
 
+    def blocks(self) -> list[tuple[str, str, int]]:
+        """The blocks outside asides. A named part with most of the page's text isn't one if the article is in it."""
+        if not self.asides:
+            return [block for _, block in self.found]
+        inside: Counter[int] = Counter()
+        for asides, (_, text, linked) in self.found:
+            for aside in asides or (0,):
+                inside[aside] += max(0, len(text) - 2 * linked)
+            inside[-1] += max(0, len(text) - 2 * linked)
+        nothing_else = 0 not in self.headed
+        holders = {
+            aside
+            for aside, chars in inside.items()
+            if 2 * chars >= inside[-1] and (aside in self.headed or (nothing_else and chars > LITTLE * inside[0]))
+        }
+        return [block for asides, block in self.found if holders.issuperset(asides)]
+
 
 def page_blocks(html: str | None) -> list[tuple[str, str, int]]:
     page = _Page()
     page.feed(html or "")
     HTMLParser.close(page)
     page.end_block()
-    return page.blocks
+    return page.blocks()
 
 
 def container_scores(blocks: list[tuple[str, str, int]]) -> dict[str, float]:
@@ -199,8 +247,13 @@ def extract_main_text(pages: DataFrame, html: str = "html", url: str = "url", ke
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url), r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit(""))
     votes = pages.select(host.alias("host"), F.explode(_votes(F.col(html))).alias("v")).groupBy("host", "v.path").agg(F.sum("v.score").alias("score"))
     winners = votes.groupBy("host").agg(F.max_by("path", F.struct("score", "path")).alias("path"))
-    part = F.pmod(F.xxhash64(F.col(key), F.col(url)), F.lit(HOST_PARTS)).cast("int")
-    rows = pages.select(F.col(key).alias("key"), F.col(url).alias("url"), F.col(html).alias("html"), host.alias("host"), part.alias("part"))
-    winners = winners.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))))
-    found = rows.join(winners, ["host", "part"], "left")
+    winners = cut_lineage(winners)
+    rows = pages.select(F.col(key).alias("key"), F.col(url).alias("url"), F.col(html).alias("html"), host.alias("host"))
+    size = winners.agg(F.sum(F.octet_length("host") + F.octet_length("path") + 64)).first()[0] or 0
+    if size <= MAX_BROADCAST_BYTES:
+        found = rows.join(F.broadcast(winners), "host", "left")
+    else:
+        part = F.pmod(F.xxhash64("key", "url"), F.lit(HOST_PARTS)).cast("int")
+        winners = winners.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))))
+        found = rows.withColumn("part", part).join(winners, ["host", "part"], "left")
     return found.select(F.col("key").alias(key), "url", F.arrow_udf(_extract, "string")("html", "path").alias("text"))

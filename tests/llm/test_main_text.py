@@ -43,6 +43,33 @@ def test_nested_article_keeps_headline_lead_and_sections(spark, html):
     assert {r.text for r in main_text.extract_main_text(pages).collect()} == {text_of(html)}
 
 
+WIDGETS = "<div class=sidebar><p>Popular stories you may like to read next</p></div><div id=comments><p>What a story. What a story.</p></div>"
+
+
+@pytest.mark.parametrize(
+    "html",
+    [
+        "<body><div class='site no-sidebar'>{0}<article><h1>Title</h1><p>{1}</p></article></div>",
+        "<body><div class='overflow-hidden'><div class=post><h1>Title</h1><p>{1}</p></div>{0}</div>",
+        "<body><a href=#x>Skip</a><div class='wrap has-sidebar'><div class=text><h2>Title</h2><p>{1}</p></div>{0}</div>",
+        "<body><header><h1>The Site</h1></header><article><header><h1>Title</h1><p>By A. Writer</p></header><p>{1}</p></article>{0}",
+        "<body>{0}<div class=post><div class=entry-header><h1>Title</h1><span>1 May</span></div><p>{1}</p></div>",
+        "<body><div class=post><h1>Title</h1><p>{1}</p></div><div class=comments>{2}</div>",
+    ],
+)
+def test_names_do_not_hide_the_article(html):
+    """The expected texts are marked by hand: the headline and the long paragraph."""
+    found = text_of(html.format(WIDGETS, LONG, "<article class=comment><p>I have much more to say about that.</p></article>" * 40))
+    assert found.removeprefix("Skip\n") == f"Title\n{LONG.strip()}"
+
+
+def test_hosts_too_many_to_broadcast(spark, monkeypatch):
+    pages = spark.createDataFrame([(i, f"//{i % 7}.example/{i}", f"<article><p>{LONG}{i}</p></article>") for i in range(40)], "page_id int, url string, html string")
+    small = main_text.extract_main_text(pages).collect()
+    monkeypatch.setattr(main_text, "MAX_BROADCAST_BYTES", 0)
+    assert sorted(main_text.extract_main_text(pages).collect()) == sorted(small)
+
+
 @pytest.mark.parametrize("html", [None, "", "   ", "<", "<!", "<![if x]>", "</p></div>", "<p", "<script>alert(1)"])
 def test_pages_without_text(html):
     assert text_of(html) in ("", "<", "<!", "<p")
