@@ -14,7 +14,8 @@ surrogate are drawn again until none do. After ``SAME_LENGTH`` attempts they
 grow, so that no format runs out of them.
 
 Names are found by what stands before them, such as a title, or by a common
-given name. Their words are then replaced wherever the same text repeats them.
+given name before a single surname. Their words are then replaced wherever the
+same text repeats them, except after an article.
 """
 
 from __future__ import annotations
@@ -33,8 +34,9 @@ SAME_LENGTH = 4
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 #: Kinds of personal data in order of precedence. Each pattern can only begin where no longer run of its characters does.
+#: Groups repeat a bounded number of times, here and below: each repeat takes room on the matcher's stack.
 PATTERNS = {
-    "email": r"(?<![\w.%+-])[\w.%+-]+@[\w-]+(?:\.[\w-]+)*\.\p{L}{2,}",
+    "email": r"(?<![\w.%+-])[\w.%+-]+@(?!\.)[\w.-]*\.\p{L}{2,}",
     "ip": rf"(?<![\w.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\w|\.\d)",
     "iban": r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",
     "card": r"(?<![\w.+-])(?:(?:[3-6]\d|2[2-7])\d{2}(?<four>[ -]?)\d{4}\k<four>\d{4}\k<four>\d{1,4}|3\d{3}(?<six>[ -])\d{6}\k<six>\d{4,5}|[3-6]\d{16,18})(?!\w|-\d)",
@@ -47,7 +49,7 @@ _HINT = r"[@\p{Nd}]"
 
 _FEMALE = "Mrs|Ms|Miss|Madam|Dame|Lady|Frau|Fräulein|Madame|Mme|Mademoiselle|Mlle|Señora|Señorita|Sra|Srta|Doña|Signora|Г-жа|Госпожа"
 _MALE = "Mr|Mister|Sir|Herrn?|Monsieur|Señor|Sr|Don|Signor|Г-н|Господин"
-_TITLES = rf"(?:(?:{_FEMALE}|{_MALE}|Dr|Doctor|Doktor|Docteur|Doctora?|Prof|Professor|Professeur|Profesora?|Доктор|Профессор)\.? )+"
+_TITLES = rf"(?:(?:{_FEMALE}|{_MALE}|Dr|Doctor|Doktor|Docteur|Doctora?|Prof|Professor|Professeur|Profesora?|Доктор|Профессор)\.? ){{1,4}}"
 _KNOWN_FEMALE = (
     "Alice|Amanda|Ana|Andrea|Angela|Anna|Anne|Barbara|Birgit|Camille|Carmen|Caroline|Catherine|Charlotte|Christine|Claudia|Deborah|Elena|Elizabeth|Emily|Emma|"
     "Eva|Hannah|Heike|Helen|Isabel|Isabelle|Jane|Jennifer|Jessica|Julia|Julie|Karen|Katharina|Laura|Linda|Lisa|Lucía|Margaret|Maria|María|Marie|Martina|Mary|"
@@ -66,17 +68,21 @@ _COMMON = (
     "Not?|Yes|All|As|By|So|Please|Der|Die|Das|Den|Dem|Eine?|Und|Aber|Ist|Sie|Er|Es|Wir|Ich|Ihr|Im|Am|Zu|Mit|Von|Le|La|Les|Une?|Des|Et|Mais|Il|Elle|Nous|Vous|Je|"
     "Ce|Cette|Dans|En|Au|El|Los|Las|Una|Pero|Su|De|Del|И|В|Не|На|Я|Он|Она|Мы|Вы|Это"
 )
-_WORD = rf"(?!(?:{_COMMON})(?![\w'’-]))(?=\p{{Lu}}(?:\p{{L}}|['’]\p{{L}}{{2}}))\p{{Lu}}[\p{{L}}\p{{M}}]*(?:['’-]\p{{L}}[\p{{L}}\p{{M}}]+)*"
-_BETWEEN = r" (?:\p{Lu}\. )?(?:(?:von|van|zu|de|der|den|del|della|di|da|dos|la|le|du|al|bin|ibn) )*"
+_WORD = rf"(?!(?:{_COMMON})(?![\w'’-]))(?=\p{{Lu}}(?:\p{{L}}|['’]\p{{L}}{{2}}))\p{{Lu}}[\p{{L}}\p{{M}}]*(?:['’-]\p{{L}}[\p{{L}}\p{{M}}]+){{0,3}}"
+_BETWEEN = r" (?:\p{Lu}\. )?(?:(?:von|van|zu|de|der|den|del|della|di|da|dos|la|le|du|al|bin|ibn) ){0,3}"
 _INTRODUCED = (
     r"(?:[Mm]y name is|[Mm]ein Name ist|[Ii]ch heiße|[Jj]e m['’]appelle|[Mm]e llamo|[Mm]i nombre es|[Мм]еня зовут|[Ss]igned(?: by)?:?|Name:|Contact:) "
-    r"|(?:[Rr]egards|[Ss]incerely|[Ww]ishes|[Yy]ours|Best|Cheers|Thanks|Grüßen?|Grüße|Cordialement|Atentamente|Saludos|[Уу]важением)[,.!]?\s*\n\s*(?=[^\n]{2,40}(?:\n|\z))"
+    r"|(?:[Rr]egards|[Ss]incerely|[Ww]ishes|[Yy]ours|Best|Cheers|Thanks|Grüßen?|Grüße|Cordialement|Atentamente|Saludos|[Уу]важением)[,.!]?[^\S\n]*+\n\s*+(?=[^\n]{2,40}(?:\n|\z))"
 )
 _BEFORE = rf"(?:{_INTRODUCED})?(?:{_TITLES}{_BETWEEN[1:]})?"
+#: What stands before other things than people, such as "the North".
+_NO_PERSON = r"(?<!\b(?:[Tt]he|[Aa]n?|[Dd]er|[Dd]ie|[Dd]as|[Dd]en|[Dd]em|[Ll]es?|[Ll]a|[Uu]ne?|[Ee]l|[Ll]os|[Ll]as) )"
+#: Given names alone are a sign only for one surname: more capitalised words make up another kind of name.
+_GIVEN_AND_SURNAME = rf"(?:(?:{_KNOWN_FEMALE}|{_KNOWN_MALE})[ -]){{1,3}}{_BETWEEN[1:]}{_WORD}(?![\w'’-]| \p{{Lu}}\p{{Ll}})"
 #: A name with what tells that it is one.
 _PERSON = (
-    rf"(?U)(?<!\w)(?:(?=\p{{Lu}})(?:{_TITLES}{_BETWEEN[1:]}|(?=(?:{_KNOWN_FEMALE}|{_KNOWN_MALE}){_BETWEEN}\p{{Lu}}\p{{L}}))|(?:{_INTRODUCED})(?:{_TITLES})?)"
-    rf"{_WORD}(?:{_BETWEEN}{_WORD}){{0,2}}"
+    rf"(?U)(?<!\w)(?:(?:(?=\p{{Lu}}){_TITLES}{_BETWEEN[1:]}|(?:{_INTRODUCED})(?:{_TITLES})?){_WORD}(?:{_BETWEEN}{_WORD}){{0,2}}"
+    rf"|{_NO_PERSON}(?=\p{{Lu}}){_GIVEN_AND_SURNAME})"
 )
 
 _DIGITS = "".join(c for c in map(chr, range(128, sys.maxunicode + 1)) if unicodedata.category(c) == "Nd")
@@ -169,10 +175,11 @@ def _ascii(value: Column) -> Column:
 
 
 def kind_of(value: Column) -> Column:
-    """The kind of a found value; null for a number that looks like a card but fails its checksum."""
+    """The kind of a found value; null for a card number with a wrong checksum and an address with an empty part."""
     kind = reduce(lambda rest, k: F.when(value.rlike(f"(?U)^(?:{PATTERNS[k]})$"), k).otherwise(rest), reversed(PATTERNS), F.lit("name"))
     digits = F.regexp_replace(_ascii(value), r"\D", "")
-    return F.when((kind != "card") | (_with_check_digit(digits) == digits), kind)
+    wrong = ((kind == "card") & (_with_check_digit(digits) != digits)) | ((kind == "email") & value.contains(".."))
+    return F.when(~wrong, kind)
 
 
 def normal_form(kind: Column, value: Column) -> Column:
@@ -256,7 +263,7 @@ def find_people(text: Column) -> Column:
 def value_pattern(people: Column) -> Column:
     """What to replace in a text that names ``people``: every kind of data, and each word of the names."""
     words = F.sort_array(F.array_distinct(F.flatten(F.transform(people, _name_words))), asc=False)
-    return F.when(F.size(words) > 0, F.concat(F.lit(_ANY + r"|(?<!\w)(?:"), F.array_join(words, "|"), F.lit(r")(?!\w)"))).otherwise(F.lit(_ANY))
+    return F.when(F.size(words) > 0, F.concat(F.lit(rf"{_ANY}|(?<!\w){_NO_PERSON}(?:"), F.array_join(words, "|"), F.lit(r")(?!\w)"))).otherwise(F.lit(_ANY))
 
 
 def find_values(text: Column, people: Column) -> Column:

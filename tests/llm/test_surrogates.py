@@ -124,3 +124,29 @@ def test_odd_rows(spark):
     found = surrogates.replace_personal_data(docs, "k").collect()
     assert sorted(repr((r.doc_id, r.text)) for r in found) == sorted(repr((r.doc_id, r.text)) for r in docs.collect())
     assert surrogates.replace_personal_data(documents(spark, []), "k").count() == 0
+
+
+@pytest.mark.parametrize(
+    "text",
+    [
+        "The Christian Democratic Union met. The European Union replied.",
+        "We flew to Charlotte North Carolina. The North is cold.",
+        "The Martin Company and the Paul Foundation agreed.",
+    ],
+)
+def test_ordinary_capitalised_words_stay(spark, text):
+    docs = spark.createDataFrame([(1, text)], "doc_id int, text string")
+    assert surrogates.replace_personal_data(docs, "key").first().text == text
+
+
+MEGABYTE = 1_000_000
+REPEATS = ["a.", "a-", "x@", "1.", "1 ", "12-", "GB12 ", "1234 ", "+1 ", "(1) ", "Mr ", "Dr. ", "Aa-", "Ann'Ann", "Anna ", "von ", "A. ", "\n", " ", "Name: ", "Best\n"]
+
+
+def test_very_long_runs_of_anything(spark):
+    """Made-up texts that repeat what the patterns repeat, after what begins each of them."""
+    starts = ["mail x@", "+1 ", "GB12 ", "Mr ", "Anna ", "my name is ", "Regards,\n"]
+    texts = [start + part * (MEGABYTE // len(part)) + end for part in REPEATS for start, end in zip(starts, ("com", "1", "1", "Ann", " von Ann", "Ann", "Ann"))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").repartition(32)
+    found = docs.select(F.size(surrogates.find_people(F.col("text"))).alias("people"), F.size(F.regexp_extract_all("text", F.lit(surrogates._ANY), F.lit(0))).alias("values"))
+    assert found.agg(F.count("people"), F.sum("values") > 0).first() == (len(texts), True)
