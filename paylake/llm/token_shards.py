@@ -15,8 +15,10 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -27,12 +29,16 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
+from paylake.session import cut_lineage
+
 BLOCK_TOKENS = 1 << 20
 #: A pair is replaced when it occurs at least so often in its block.
 FREQUENT = 16
 #: Chunks of text whose ids a task remembers, and the length up to which it does.
 REMEMBERED, LONGEST = 400_000, 40
 END_ID = 0
+#: Most blocks whose places are broadcast, at about 50 bytes each, so that the blocks aren't shuffled.
+MAX_BROADCAST_BLOCKS = 1_000_000
 
 BLOCK = pa.schema({
     "shard": pa.int32(), "block": pa.int32(), "first_id": pa.int64(), "n_tokens": pa.int64(),
@@ -63,26 +69,32 @@ class ByteEncoder:
         self.terminals = self.library.get_vocab_size()
         self.chunks = Tokenizer.from_str(tokenizer)
         self.chunks.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)  # chunks are split already
-        self.known: dict[str, bytes] = {}
+        self.forget()
+
+    def forget(self) -> None:
+        """Start with no chunks. ``numbers`` gives each new chunk the place of its ids in ``packed``."""
+        self.numbers: defaultdict[str, int] = defaultdict(count().__next__)
+        self.packed: list[bytes] = []
 
     @staticmethod
     def _pack(library: Tokenizer, texts: list[str]) -> list[bytes]:
         return [array("I", x.ids).tobytes() for x in library.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        if len(self.known) > REMEMBERED:
-            self.known = {}
-        known = self.known
+        if len(self.packed) > REMEMBERED:
+            self.forget()
         whole = [i for i, text in enumerate(texts) if text and any(s in text for s in self.special)]
         chunks = [(_ASCII_CHUNKS if text.isascii() else _CHUNKS).findall(text) if text else [] for text in texts]
         for i in whole:
             chunks[i] = []
-        new = list(set().union(*(set(of).difference(known) for of in chunks)))
-        known.update(zip(new, self._pack(self.chunks, new)))
-        out = [b"".join(map(known.__getitem__, of)) for of in chunks]
+        numbered = [list(map(self.numbers.__getitem__, of)) for of in chunks]
+        met = max((max(of) for of in numbered if of), default=-1) + 1
+        new = list(islice(reversed(self.numbers), max(0, met - len(self.packed))))[::-1]
+        self.packed += self._pack(self.chunks, new)
+        out = [b"".join(map(self.packed.__getitem__, of)) for of in numbered]
         for chunk in new:
             if len(chunk) > LONGEST:
-                del known[chunk]
+                self.packed[self.numbers.pop(chunk)] = b""
         for i, packed in zip(whole, self._pack(self.library, [texts[i] for i in whole])):
             out[i] = packed
         return out
@@ -93,11 +105,8 @@ def _encoder(tokenizer: str) -> ByteEncoder:
     return ByteEncoder(tokenizer)
 
 
-def _sorted_pairs(symbols: np.ndarray, ends: np.ndarray, base: int) -> tuple[np.ndarray, np.ndarray]:
-    """Neighbouring symbols below ``base`` as sorted numbers ``left * base + right``, and the place of each."""
-    within = np.ones(len(symbols), bool)
-    within[ends[ends > 0] - 1] = False
-    places = np.flatnonzero(within)
+def _sorted_pairs(symbols: np.ndarray, places: np.ndarray, base: int) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs that begin at ``places`` as sorted numbers ``left * base + right``, and the place of each."""
     pairs = symbols[places] * base + symbols[places + 1]
     bits = len(symbols).bit_length()
     if (base * base).bit_length() + bits > 63:
@@ -107,39 +116,64 @@ def _sorted_pairs(symbols: np.ndarray, ends: np.ndarray, base: int) -> tuple[np.
     return both >> bits, both & ((1 << bits) - 1)
 
 
+def _taken(places: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """Which of the frequent pairs at ``places`` are replaced.
+
+    Those that overlap no more frequent pair; in a run of equal ones, every other is.
+    """
+    joined = np.diff(places, prepend=-2) == 1
+    before = np.where(joined, np.roll(ranks, 1), len(places))
+    after = np.where(np.append(joined[1:], False), np.roll(ranks, -1), len(places))
+    number = np.arange(len(places))
+    first = np.maximum.accumulate(np.where(joined & (ranks == before), 0, number))
+    place = number - first
+    return (ranks <= before) & (ranks <= after) & (place % 2 == 0) & ((place > 0) | (ranks < before))
+
+
 def compress(ids: np.ndarray, sizes: np.ndarray, terminals: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Rules, their expansion lengths, symbols, and symbols per document.
 
     Rule ``i`` is the pair that symbol ``terminals + i`` stands for. No pair
-    reaches over the end of a document.
+    reaches over the end of a document. A pair that was rare once stays so, so
+    after the first round only pairs with a new symbol are counted, and those
+    that had to give way to others.
     """
     symbols, ends = ids.astype(np.int64), np.cumsum(sizes, dtype=np.int64)
     rules = np.zeros((0, 2), np.int64)
-    while len(symbols) > 1:
+    begins = np.ones(len(symbols), bool)  # where a pair begins that may be frequent
+    while True:
+        begins[ends[ends > 0] - 1] = False
+        places = np.flatnonzero(begins)
         base = terminals + len(rules)
-        pairs, places = _sorted_pairs(symbols, ends, base)
+        pairs, places = _sorted_pairs(symbols, places, base)
         starts = np.flatnonzero(np.diff(pairs, prepend=-1))
         counts = np.diff(starts, append=len(pairs))
         frequent = np.flatnonzero(counts >= FREQUENT)
         if not len(frequent):
             break
         frequent = frequent[np.argsort(-counts[frequent], kind="stable")]
-        ranks = np.full(len(counts), len(frequent))
+        ranks = np.full(len(counts), -1)
         ranks[frequent] = np.arange(len(frequent))
-        here = np.full(len(symbols) + 2, len(frequent))
-        here[places + 1] = np.repeat(ranks, counts)
-        # A pair is replaced where neither overlapping pair is more frequent; in a run of equal ones, every other is.
-        before, here, after = here[:-2], here[1:-1], here[2:]
-        candidates = np.flatnonzero((here < len(frequent)) & (here <= before) & (here <= after))
-        first = np.flatnonzero(here != before)
-        place = candidates - first[np.searchsorted(first, candidates, side="right") - 1]
-        taken = candidates[(place % 2 == 0) & ((place > 0) | (here[candidates] < before[candidates]))]
-        used = np.bincount(here[taken], minlength=len(frequent)) > 0
-        symbols[taken] = base + (np.cumsum(used) - 1)[here[taken]]
+        ranks = np.repeat(ranks, counts)
+        places, ranks = places[ranks >= 0], ranks[ranks >= 0]
+        order = np.argsort(places)
+        places, ranks = places[order], ranks[order]
+        chosen = _taken(places, ranks)
+        taken = places[chosen]
+        used = np.bincount(ranks[chosen], minlength=len(frequent)) > 0
+        symbols[taken] = base + (np.cumsum(used) - 1)[ranks[chosen]]
         made = pairs[starts[frequent[used]]]
         rules = np.concatenate([rules, np.stack([made // base, made % base], axis=1)])
+
+        kept = np.ones(len(symbols), bool)
+        kept[taken + 1] = False
+        begins[:] = False
+        begins[places] = True
+        symbols, begins = symbols[kept], begins[kept]
         ends -= np.searchsorted(taken, ends)
-        symbols = np.delete(symbols, taken + 1)
+        new = taken - np.arange(len(taken))
+        begins[new] = True
+        begins[new[new > 0] - 1] = True
     lengths = np.ones(terminals + len(rules), np.int64)
     for i, (left, right) in enumerate(rules.tolist()):
         lengths[terminals + i] = lengths[left] + lengths[right]
@@ -236,5 +270,8 @@ def read_token_files(spark: SparkSession, path: str, key: str = "doc_id") -> Dat
     within = Window.partitionBy("shard").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     starts = blocks.select("shard", "block", F.coalesce(F.sum("n_tokens").over(within), F.lit(0)).alias("block_start")).join(shards, "shard")
     starts = starts.select("shard", "block", (F.col("shard_start") + F.col("block_start")).alias("start"))
+    starts = cut_lineage(starts)
+    if starts.count() <= MAX_BROADCAST_BLOCKS:
+        starts = F.broadcast(starts)
     located = blocks.join(starts, ["shard", "block"]).select("start", "doc_ids", "doc_tokens", "rules", "symbols", "terminals")
     return located.mapInArrow(_unpack, "id bigint, start bigint, ids binary").withColumnRenamed("id", key)
