@@ -95,6 +95,11 @@ def chain(tables: list[list[float]]) -> list[int]:
     return states[::-1]
 
 
+def _quoted(text: str | None) -> str:
+    """A turn's text, in which nothing reads like the marks between turns."""
+    return (text or "").replace("<|", "< |")
+
+
 def render(turns: list[dict], start: int, end: int, final: bool) -> tuple[str, int]:
     """A chunk's text and how many turns were changed or added.
 
@@ -107,9 +112,9 @@ def render(turns: list[dict], start: int, end: int, final: bool) -> tuple[str, i
     for (role, (cost, empty, merged)), turn in zip(steps, turns):
         repairs += cost > 0
         if merged:
-            out.append("\n" + (turn["text"] or ""))
+            out.append("\n" + _quoted(turn["text"]))
             continue
-        for now, text in [*((r, "") for r in empty), (role, turn["text"] or "")]:
+        for now, text in [*((r, "") for r in empty), (role, _quoted(turn["text"]))]:
             out.append("<|end|>\n" * open_ + f"<|{NAMES[now]}|>\n{text}")
             open_ = True
     for role in tail:
@@ -141,7 +146,9 @@ def format_conversations(turns: DataFrame, conversation: str = "conv_id", turn:
     come first; those that share one follow by role and text, and exact copies
     of a turn count once. A role that is null or none of the three can become
     any of them at low cost, and a null text is empty. Turns without a
-    conversation id form one conversation. An empty table gives no rows.
+    conversation id form one conversation. Where a text holds ``<|``, as in the
+    marks between turns, a space parts the two characters. An empty table gives
+    no rows.
     """
     rows = turns.select(
         F.col(conversation).alias("conversation"),

@@ -1,8 +1,8 @@
 """Find texts that are identical, keeping one row of each.
 
 Every text becomes a digest. Rows are dealt into runs by their id, each run
-holds one entry per digest, and the runs are merged in rounds: in each round
-``FAN_IN`` runs meet, and every merge keeps the entry's count and its largest
+holds one entry per digest in the order of the digests, and the runs are merged
+in rounds: in each round ``FAN_IN`` runs meet, and every merge keeps the entry's count and its largest
 (or smallest) id. A run is numbered by digits in base ``FAN_IN``; each round
 replaces one digit by a digit of the digest, so that after the last round a
 digest's entries have all met, while no task ever merged more than ``FAN_IN``
@@ -37,7 +37,8 @@ def merge_runs(entries: DataFrame, keep: str = "largest", rounds: int = 2) -> Da
     """One row per digest: ``keep_id`` and ``group_size``.
 
     ``entries`` has the digest columns and ``id``. ``FAN_IN ** rounds`` runs
-    are merged; two rounds suit up to a few thousand tasks.
+    are merged; two rounds suit up to a few thousand tasks. The kept id travels
+    in a struct, for which Spark sorts the entries and merges neighbours.
     """
     best = F.max if keep == "largest" else F.min
     runs = FAN_IN**rounds
@@ -49,7 +50,8 @@ def merge_runs(entries: DataFrame, keep: str = "largest", rounds: int = 2) -> Da
         merged = (
             merged.withColumn("run", place)
             .groupBy("run", *_DIGEST)
-            .agg(best("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size"))
+            .agg(best(F.when(F.col("keep_id").isNotNull(), F.struct("keep_id"))).alias("kept"), F.sum("group_size").alias("group_size"))
+            .select("run", *_DIGEST, "kept.keep_id", "group_size")
         )
     return merged.drop("run")
 

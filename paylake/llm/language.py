@@ -9,6 +9,7 @@ as spans. The trigram counts are gathered by Spark from labelled rows.
 from __future__ import annotations
 
 import re
+import sys
 from bisect import bisect
 from collections import defaultdict
 from dataclasses import dataclass
@@ -39,7 +40,9 @@ _SCRIPTS = [
     (0xFF21, "latin"), (0xFF66, "kana"), (0xFFA0, "other"), (0x20000, "han"),
 ]
 _STARTS = [start for start, _ in _SCRIPTS]
-_WORD = re.compile(r"[^\W\d_]+")
+#: Characters such as ½ and Ⅷ, which patterns take for letters.
+_NUMERALS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isdecimal() and not c.isalpha())
+_WORD = re.compile(rf"[^\W\d_{_NUMERALS}]+")
 _SPANS = "array<struct<lang:string,start:int,end:int>>"
 _SPANS_TYPE = pa.list_(pa.struct([("lang", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 
@@ -201,7 +204,13 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, text: str = "text",
     return found.select(key, F.col("d.lang").alias("lang_pred"), "d.score", "d.spans")
 
 
-def drop_unidentified(docs: DataFrame, text: str = "text", key: str = "doc_id", lang: str = "lang") -> DataFrame:
-    """``docs`` without the rows in which no language can be identified: null texts and texts without letters."""
+def label_languages(docs: DataFrame, text: str = "text", key: str = "doc_id", lang: str = "lang") -> DataFrame:
+    """``docs`` with the identified language where ``lang`` is null, and without texts that have none.
+
+    Those are null texts and texts without letters. Where no row has a language
+    to learn from, ``lang`` stays null.
+    """
     model = docs.sparkSession.sparkContext.broadcast(fit(docs, text, lang, key))
-    return docs.filter(~detect(F.col(text), model)["lang"].eqNullSafe(F.lit(UNKNOWN)))
+    found = docs.select(F.struct("*").alias("row"), detect(F.col(text), model)["lang"].alias("found"))
+    named = F.coalesce(F.col("row")[lang], F.col("found")).alias(lang)
+    return found.filter(~F.col("found").eqNullSafe(F.lit(UNKNOWN))).select(*(named if c == lang else F.col("row")[c].alias(c) for c in docs.columns))

@@ -54,3 +54,8 @@ def test_one_row_of_each_text_stays(spark):
 
 def test_empty_table(spark):
     assert exact_dedup.text_classes(documents(spark, [])).count() == 0
+
+
+def test_runs_are_merged_in_sorted_order(spark):
+    plan = exact_dedup.text_classes(documents(spark))._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("SortAggregate") == 6 and "HashAggregate" not in plan

@@ -54,9 +54,20 @@ def test_undetermined_texts(model):
     assert [f[0] for f in found[:4]] == ["und", "und", "und", "ru"] and found[4][0] in SAMPLES and found[4][1] < 0.5
 
 
+def test_numerals_are_no_letters(model):
+    assert {lang for lang, *_ in language.Labeller(model, 6.0).label(["½", "① ②", "m²"[1:], "Ⅷ", "٣"])} == {"und"}
+    assert language.Labeller(model, 6.0).label(["2½ hours with the others"])[0][0] == "en"
+
+
+def test_documents_without_a_language_get_one(spark):
+    rows = [(i, text, lang) for i, (lang, text) in enumerate(SAMPLES.items())] + [(9, SAMPLES["de"], None), (10, "½", "en")]
+    found = language.label_languages(spark.createDataFrame(rows, "doc_id int, text string, lang string"))
+    assert {r.doc_id: r.lang for r in found.collect()} == {0: "en", 1: "de", 2: "ru", 9: "de"}
+
+
 def test_nothing_learned_rejects_only_texts_without_letters(spark):
     docs = documents(spark).selectExpr("doc_id", "text", "cast(null as string) lang", "count")
-    kept = language.drop_unidentified(docs)
+    kept = language.label_languages(docs)
     ids = {r.doc_id for r in kept.collect()}
     assert kept.columns == docs.columns and {0, 1, 2, 3, 19, 20}.isdisjoint(ids) and {4, 12, 14, None} <= ids
     assert language.identify_languages(documents(spark, []), documents(spark, [])).count() == 0
