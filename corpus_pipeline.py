@@ -18,8 +18,8 @@ from paylake.sources.tables import read_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents in which no language can be identified."""
-    return language.drop_unidentified(docs)
+    """Names the language of documents that lack it, and drops those in which none can be identified."""
+    return language.label_languages(docs)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
