@@ -8,6 +8,7 @@ raw input), then writes. Only counts come back to the driver.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark import StorageLevel
@@ -20,8 +21,9 @@ from paylake.operators import logs as logops
 from paylake.operators.transactions import daily_transaction_summary
 from paylake.plans.tables import TXN_COLUMNS, ensure_table
 from paylake.session import cut_lineage, prepare, work_path
+from paylake.sources.files import list_files
 from paylake.sources.log_archives import archive_lines, read_archives
-from paylake.sources.transaction_files import file_records
+from paylake.sources.transaction_files import LEAST_BYTES, file_records
 
 SUMMARY_COLUMNS = ("transaction_date", "status", "transaction_count", "total_amount", "avg_amount", "unique_users")
 
@@ -93,10 +95,24 @@ def _append_accepted(
     }
 
 
-def stored_file_records(spark: SparkSession, files: DataFrame) -> DataFrame:
+def load_landing(spark: SparkSession, manifest_path: str, landing_path: str, table_path: str, **outputs: str) -> dict:
+    """:func:`load_transactions` from locations.
+
+    ``manifest_path`` is a Parquet table whose paths are relative to the folder
+    ``landing_path``. A file that isn't complete CSV counts as one invalid line.
+    """
+    prepare(spark)
+    root = re.sub(r"^\w[\w+.-]*:/*", "/", landing_path.rstrip("/")) + "/"
+    listing = list_files(spark, landing_path).withColumn("path", F.substring_index("path", root, -1))
+    records = stored_file_records(spark, read_archives(spark, landing_path), least_bytes=0)
+    records = records.withColumn("file_name", F.substring_index("file_name", root, -1))
+    return load_transactions(spark, spark.read.parquet(manifest_path), listing, records, table_path, **outputs)
+
+
+def stored_file_records(spark: SparkSession, files: DataFrame, least_bytes: int = LEAST_BYTES) -> DataFrame:
     """The records of CSV files given as ``path, content``, parsed once into the shared work folder."""
     path = work_path(spark, "transaction_files", uuid.uuid4().hex)
-    file_records(files).write.parquet(path)
+    file_records(files, least_bytes).write.parquet(path)
     return spark.read.parquet(path)
 
 

@@ -1,8 +1,7 @@
-"""Readers for raw landing files: CSV batches, gzip JSON logs and the file listing.
+"""Readers for raw log files and for the listing of a landing folder.
 
-They produce the same shapes as the line tables, so every operator works on
-either: CSV rows as ``file_name, line_no, <header columns as text>`` and log
-lines as ``file_name, line_no, line``.
+Log lines come as ``file_name, line_no, line``, like those of the line table, so
+every operator works on either.
 
 Line numbers come from the scan order. How Spark cuts files into splits depends
 on the cores it has at the time, so the lines are first stored together with
@@ -20,7 +19,6 @@ from pyspark.sql import functions as F
 
 from paylake.session import cut_lineage, prepare, work_path
 
-REQUIRED_CSV_COLUMNS = ("order_id", "user_id", "amount", "ts", "status")
 # Largest split table joined as a broadcast: about 100 bytes a row, so at most ~100 MB.
 MAX_BROADCAST_SPLITS = 1_000_000
 
@@ -64,33 +62,6 @@ def read_log_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     return _number_lines(raw, first_line=1).select("file_name", "line_no", "line")
 
 
-def read_csv_batches(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """CSV batch files with a header, every column as text, bound by header name.
-
-    Quoted fields may contain doubled quotes. An empty field is NULL. Files
-    in one read must share a header; a missing required column raises.
-    The header is line 1, so data lines start at 2.
-    """
-    prepare(spark)
-    raw = (
-        spark.read.option("header", True)
-        .option("escape", '"')
-        .option("enforceSchema", False)
-        .option("inferSchema", False)
-        .csv(paths)
-    )
-    missing = [c for c in REQUIRED_CSV_COLUMNS if c not in raw.columns]
-    if missing:
-        raise ValueError(f"CSV batch lacks required columns: {missing}")
-    tagged = raw.select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("_split"),
-        F.monotonically_increasing_id().alias("_pos"),
-        *[F.col(c) for c in raw.columns],
-    )
-    return _number_lines(tagged, first_line=2)
-
-
 def list_files(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
     """Files under ``root`` as ``path, size_bytes, modified_at``; contents are not read."""
     prepare(spark)

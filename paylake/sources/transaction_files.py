@@ -42,9 +42,9 @@ def csv_records(text: str) -> Iterator[list[str | None]]:
             fields = []
 
 
-def _rows(content: bytes | None) -> Iterator[dict]:
+def _rows(content: bytes | None, least_bytes: int) -> Iterator[dict]:
     """The file's records, or those before the fault and then the reason to refuse the file."""
-    if len(content or b"") < LEAST_BYTES:
+    if len(content or b"") < least_bytes:
         yield {"refused": "too_small"}
         return
     try:
@@ -63,15 +63,7 @@ def _rows(content: bytes | None) -> Iterator[dict]:
         yield {"refused": "malformed"}
 
 
-def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for path, content in zip(batch.column(0), batch.column(1)):
-            name, rows = {"file_name": path.as_py()}, _rows(content.as_py())
-            while part := [name | row for row in islice(rows, _BATCH_RECORDS)]:
-                yield pa.RecordBatch.from_pylist(part, RECORDS)
-
-
-def file_records(files: DataFrame) -> DataFrame:
+def file_records(files: DataFrame, least_bytes: int = LEAST_BYTES) -> DataFrame:
     """``path, content`` files as landed lines: ``file_name, line_no``, the five columns as text, ``refused``.
 
     ``line_no`` numbers a file's data records from 1. Columns are found by
@@ -80,7 +72,15 @@ def file_records(files: DataFrame) -> DataFrame:
     repeats a column has one row with the reason in ``refused``. A file with
     a header alone has no rows.
     """
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, content in zip(batch.column(0), batch.column(1)):
+                name, rows = {"file_name": path.as_py()}, _rows(content.as_py(), least_bytes)
+                while part := [name | row for row in islice(rows, _BATCH_RECORDS)]:
+                    yield pa.RecordBatch.from_pylist(part, RECORDS)
+
     columns = ", ".join(f"{column} string" for column in RAW_COLUMNS)
     return files.select("path", F.col("content").cast("binary")).mapInArrow(
-        _parse, f"file_name string, line_no bigint, {columns}, refused string"
+        parse, f"file_name string, line_no bigint, {columns}, refused string"
     )

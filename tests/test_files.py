@@ -11,7 +11,7 @@ import pytest
 from compare import as_bag, diff
 from paylake.operators import logs as L
 from paylake.plans import jobs
-from paylake.sources.files import read_csv_batches, read_log_files
+from paylake.sources.files import read_log_files
 
 
 def write_logs_like_table(sf_dir: str, root: str, compress: bool) -> dict:
@@ -74,24 +74,6 @@ def test_numbering_survives_a_change_of_cores(spark, sf_tiny, scratch_dir, cores
     assert len(got) == len(expected) and {(r.file_name, r.line_no): r.line for r in got} == expected
 
 
-def test_csv_rows_numbered_after_the_header_across_splits(spark, scratch_dir):
-    # Made-up batch file: a header and 3,000 rows, read in several splits.
-    path = os.path.join(scratch_dir, "batch-0000001.csv")
-    with open(path, "w") as f:
-        f.write("order_id,user_id,amount,ts,status\n")
-        for i in range(3000):
-            f.write(f'{i},{i % 7},"{i}.50",2026-03-01 10:00:00,"done ""{i}"""\n')
-    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
-    try:
-        got = read_csv_batches(spark, path).collect()
-    finally:
-        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
-    assert len(got) == 3000
-    assert all(r.line_no == int(r.order_id) + 2 for r in got)
-    assert {r.status for r in got if r.order_id == "5"} == {'done "5"'}
-
-
 def test_log_rollup_job_from_gzip_files(spark, sf_tiny, scratch_dir):
     os.makedirs(scratch_dir + "/in")
     write_logs_like_table(sf_tiny, scratch_dir + "/in", compress=True)
