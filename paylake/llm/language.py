@@ -9,7 +9,6 @@ as spans. The trigram counts are gathered by Spark from labelled rows.
 from __future__ import annotations
 
 import re
-import sys
 from bisect import bisect
 from collections import defaultdict
 from dataclasses import dataclass
@@ -40,9 +39,7 @@ _SCRIPTS = [
     (0xFF21, "latin"), (0xFF66, "kana"), (0xFFA0, "other"), (0x20000, "han"),
 ]
 _STARTS = [start for start, _ in _SCRIPTS]
-#: Characters such as ½ and Ⅷ, which patterns take for letters.
-_NUMERALS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isdecimal() and not c.isalpha())
-_WORD = re.compile(rf"[^\W\d_{_NUMERALS}]+")
+_WORD = re.compile(r"[^\W\d_]+")
 _SPANS = "array<struct<lang:string,start:int,end:int>>"
 _SPANS_TYPE = pa.list_(pa.struct([("lang", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 
@@ -51,6 +48,14 @@ def script_of(letter: str) -> str:
     return _SCRIPTS[bisect(_STARTS, ord(letter)) - 1][1]
 
 
+def words_of(text: str) -> list[str]:
+    """The words of a text in lower case; none if it has no letter, though the pattern also finds numerals such as ½."""
+    words = _WORD.findall(text.lower())
+    if any(map(str.isalpha, words)):
+        return words
+    return [letters for word in words if (letters := "".join(filter(str.isalpha, word)))]
+
+
 @dataclass
 class Model:
     """Trigram scores: row 0 of ``scores`` is for unseen trigrams."""
@@ -137,7 +142,7 @@ class Labeller:
         self.scores = np.zeros((0, len(self.model.langs)))
 
     def label(self, texts: list[str | None]) -> list[tuple[str | None, float, list[dict]]]:
-        words = [_WORD.findall(text.lower()) if text else [] for text in texts]
+        words = [words_of(text) if text else [] for text in texts]
         if not self.model.langs:
             return [(None if w else UNKNOWN, 0.0, []) for w in words]
         if len(self.seen) > REMEMBERED:
@@ -211,6 +216,6 @@ def label_languages(docs: DataFrame, text: str = "text", key: str = "doc_id", la
     to learn from, ``lang`` stays null.
     """
     model = docs.sparkSession.sparkContext.broadcast(fit(docs, text, lang, key))
-    found = docs.select(F.struct("*").alias("row"), detect(F.col(text), model)["lang"].alias("found"))
-    named = F.coalesce(F.col("row")[lang], F.col("found")).alias(lang)
-    return found.filter(~F.col("found").eqNullSafe(F.lit(UNKNOWN))).select(*(named if c == lang else F.col("row")[c].alias(c) for c in docs.columns))
+    found = "_found" + "_".join(docs.columns)  # no column has this name
+    labelled = docs.withColumn(found, detect(F.col(text), model)["lang"]).filter(~F.col(found).eqNullSafe(F.lit(UNKNOWN)))
+    return labelled.withColumn(lang, F.coalesce(lang, found)).drop(found)
