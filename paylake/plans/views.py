@@ -82,6 +82,36 @@ REPORT_VIEWS = {
 }
 
 
+# The reports with parameters, as table functions: name -> (parameters, result columns, query).
+# Left out, the parameters give what the views of the same reports return.
+REPORT_FUNCTIONS = {
+    "daily_transactions_between": (
+        "first_day DATE DEFAULT NULL, last_day DATE DEFAULT NULL",
+        "transaction_date DATE, status STRING, transaction_count BIGINT, total_amount DECIMAL(20,2), "
+        "avg_amount DECIMAL(14,6), unique_users BIGINT",
+        """
+SELECT to_date(ts), status, count(*), CAST(sum(amount) AS DECIMAL(20,2)), CAST(avg(amount) AS DECIMAL(14,6)), count(DISTINCT user_id)
+FROM {source}
+WHERE (first_day IS NULL OR ts >= CAST(first_day AS TIMESTAMP_NTZ))
+  AND (last_day IS NULL OR ts < CAST(date_add(last_day, 1) AS TIMESTAMP_NTZ))
+GROUP BY to_date(ts), status
+""",
+    ),
+    "users_with_transactions": (
+        "wanted_status STRING DEFAULT 'failed', days INT DEFAULT 7, more_than BIGINT DEFAULT 3",
+        "user_id BIGINT, transactions BIGINT",
+        """
+SELECT user_id, count(*)
+FROM {source}
+WHERE status = wanted_status
+  AND ts >= CAST(date_sub((SELECT max(to_date(ts)) FROM {source}), days) AS TIMESTAMP_NTZ)
+GROUP BY user_id
+HAVING count(*) > more_than
+""",
+    ),
+}
+
+
 def register_source(spark: SparkSession, table_path: str, name: str = SOURCE_VIEW) -> str:
     """Register the Parquet table at ``table_path`` as a view that lists its files on every query."""
     prepare(spark)
@@ -91,10 +121,12 @@ def register_source(spark: SparkSession, table_path: str, name: str = SOURCE_VIE
 
 
 def publish_transaction_views(spark: SparkSession, table_path: str) -> DataFrame:
-    """Register the three report views over the table and report their current row counts."""
+    """Register the report views and functions over the table and report the views' current row counts."""
     source = register_source(spark, table_path)
     for view, sql in REPORT_VIEWS.items():
         spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} AS {sql.format(source=source)}")
+    for function, (parameters, columns, sql) in REPORT_FUNCTIONS.items():
+        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {function}({parameters}) RETURNS TABLE({columns}) RETURN {sql.format(source=source)}")
     counts = " UNION ALL ".join(
         f"SELECT '{view}' AS view_name, count(*) AS row_count FROM {view}" for view in REPORT_VIEWS
     )

@@ -44,3 +44,20 @@ def test_flags_at_exact_thresholds(spark, scratch_dir):
     assert flags == {"a": "MODERATE_ANOMALY", "b": "NORMAL", "c": "NORMAL"}
     txn = spark.read.parquet(scratch_dir + "/t")
     assert spark.sql("SELECT * FROM daily_anomaly_detection").collect() == T.daily_anomaly_detection(txn).collect()
+
+
+def test_reports_with_parameters(spark, odd_dir):
+    path = f"{odd_dir}/txn_store.parquet"
+    views.publish_transaction_views(spark, path)
+    txn = spark.read.parquet(path)
+
+    def rows(sql):
+        return {tuple(r) for r in spark.sql(sql).collect()}
+
+    assert rows("SELECT * FROM daily_transactions_between()") == rows("SELECT * FROM daily_transaction_summary")
+    assert rows("SELECT * FROM users_with_transactions()") == rows("SELECT * FROM users_failed_transactions")
+    some_days = rows("SELECT * FROM daily_transactions_between(DATE'2026-04-01', last_day => DATE'2026-04-03')")
+    april = (dt.date(2026, 4, 1), dt.date(2026, 4, 3))
+    assert some_days == {r for r in rows("SELECT * FROM daily_transaction_summary") if r[0] and april[0] <= r[0] <= april[1]}
+    wanted = T.users_failed_transactions(txn, status="completed", days=30, more_than=5)
+    assert rows("SELECT * FROM users_with_transactions('completed', days => 30, more_than => 5)") == {tuple(r) for r in wanted.collect()}
