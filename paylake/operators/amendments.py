@@ -25,6 +25,11 @@ def status_breaks_rule() -> Column:
     return F.coalesce(F.length("new_status") > STATUS_MAX_CHARS, F.lit(False))
 
 
+def accepted_amendments(amendments: DataFrame) -> DataFrame:
+    """The amendments that break no rule."""
+    return amendments.filter(~(amount_breaks_rule() | status_breaks_rule()))
+
+
 def _on_stored(amendments: DataFrame, store: DataFrame) -> DataFrame:
     return amendments.join(store.select("order_id"), "order_id", "left_semi")
 
@@ -84,7 +89,7 @@ def _status_after() -> Column:
 
 def _with_changes(store: DataFrame, amendments: DataFrame) -> DataFrame:
     """The stored orders with the accepted values, if any, in ``_amount`` and ``_status``."""
-    accepted = amendments.filter(~(amount_breaks_rule() | status_breaks_rule()))
+    accepted = accepted_amendments(amendments)
     order = [F.col("requested_at"), F.col("amendment_id")]
 
     def latest(c: str) -> Column:

@@ -129,18 +129,14 @@ def hourly_error_metrics(records: DataFrame, min_status: int = 500) -> DataFrame
 def first_line_per_request(records: DataFrame) -> DataFrame:
     """Keep the first line of each non-NULL request id in (file, line) order.
 
-    Lines without a request id all stay. The earliest line per id is a
-    ``min`` over a struct led by its position, a combinable aggregate.
+    Lines without a request id all stay: each is a group of its own, named by
+    its position. The earliest line of a group is a ``min`` over a struct led
+    by its position, a combinable aggregate, so the records are read once.
     """
-    fields = [c for c in RECORD_COLUMNS if c != "request_id"]
-    firsts = (
-        records.filter(F.col("request_id").isNotNull())
-        .groupBy("request_id")
-        .agg(F.min(F.struct(*fields)).alias("_f"))
-        .select("_f.*", "request_id")
-    )
-    loose = records.filter(F.col("request_id").isNull())
-    return loose.select(*RECORD_COLUMNS).unionByName(firsts.select(*RECORD_COLUMNS))
+    fields = [c for c in records.columns if c not in (*LINE_KEY, "request_id")]
+    loose = F.when(F.col("request_id").isNull(), F.struct(*LINE_KEY))
+    firsts = records.groupBy("request_id", loose.alias("_loose")).agg(F.min(F.struct(*LINE_KEY, *fields)).alias("_f"))
+    return firsts.select("_f.*", "request_id").select(*records.columns)
 
 
 def hourly_error_metrics_by_request(records: DataFrame, min_status: int = 500) -> DataFrame:
@@ -232,7 +228,8 @@ def late_log_lines(records: DataFrame, max_delay_seconds: int = 3600, block_line
     A file is cut into blocks of ``block_lines`` line numbers so that one
     huge file is sorted by many tasks. The latest time before each block
     comes from a small per-block summary; inside a block a running maximum
-    finishes the job.
+    finishes the job. ``records`` is read for both, so store it first if it
+    still has to be decoded.
     """
     timed = records.filter(F.col("timestamp").isNotNull()).select(
         "file_name", "line_no", "timestamp", F.floor(F.col("line_no") / block_lines).alias("_block")
@@ -385,19 +382,25 @@ def log_key_inventory(lines: DataFrame) -> DataFrame:
     )
 
 
-def conform_log_records(lines: DataFrame, sample_size: int = 100) -> DataFrame:
-    """Project each object line onto its file's detected keys.
+def object_lines(lines: DataFrame) -> DataFrame:
+    """Every line that is one strict JSON object, with its top-level keys and values as ``keys``."""
+    return distinct_lines(_object_lines(lines), LINE_KEY)
+
+
+def conform_log_records(objects: DataFrame, sample_size: int = 100) -> DataFrame:
+    """Project each line of :func:`object_lines` onto the keys found in its file's first ``sample_size + 1``.
 
     Output: ``file_name, line_no, record``, where ``record`` maps every
     detected key to the value's JSON text (NULL when the key is absent or
     null); keys that were not detected are dropped. The detected key list
     per file is tiny, so the join back is a broadcast once its size is known.
+    ``objects`` is read for the keys and for the records, so store it first.
     """
-    detected = detect_log_columns(lines, sample_size).groupBy("file_name").agg(
-        F.sort_array(F.collect_set("column_name")).alias("_cols")
-    )
-    objs = distinct_lines(_object_lines(lines), LINE_KEY)
-    joined = objs.join(detected, "file_name", "left")
+    place = F.row_number().over(Window.partitionBy("file_name").orderBy("line_no"))
+    head = objects.select("file_name", "line_no", F.map_keys("keys").alias("_names")).withColumn("_place", place)
+    names = head.filter(F.col("_place") <= sample_size + 1).select("file_name", F.explode("_names").alias("_name"))
+    detected = names.groupBy("file_name").agg(F.sort_array(F.collect_set("_name")).alias("_cols"))
+    joined = objects.join(detected, "file_name", "left")
     value = F.transform(
         F.coalesce(F.col("_cols"), F.array().cast("array<string>")),
         lambda k: F.struct(k.alias("key"), F.when(~F.is_variant_null(F.col("keys")[k]), F.to_json(F.col("keys")[k])).alias("value")),

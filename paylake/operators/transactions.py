@@ -120,6 +120,29 @@ def daily_anomaly_detection(txn: DataFrame, window: int = 7, high: float = 1.5,
     return sort_newest_first(flagged)
 
 
+def anomaly_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Days and statuses whose anomaly flag differs between two states of :func:`daily_counts`.
+
+    A group that one state lacks counts 0 there and is normal. A flag can change
+    while its own count stays, because its moving mean changed.
+    """
+
+    def flags(counts: DataFrame, state: str) -> DataFrame:
+        flagged = flag_series(counts, "status", "transaction_date", "daily_count")
+        return flagged.select("transaction_date", "status", F.struct("daily_count", "anomaly_flag").alias(state))
+
+    both = flags(before, "before").unionByName(flags(after, "after"), allowMissingColumns=True)
+    both = both.groupBy("transaction_date", "status").agg(F.max("before").alias("_before"), F.max("after").alias("_after"))
+    states = (("before", F.col("_before")), ("after", F.col("_after")))
+    changes = both.select(
+        "transaction_date",
+        "status",
+        *(F.coalesce(s["daily_count"], F.lit(0)).cast("bigint").alias(f"count_{name}") for name, s in states),
+        *(F.coalesce(s["anomaly_flag"], F.lit("NORMAL")).alias(f"flag_{name}") for name, s in states),
+    )
+    return changes.filter("flag_before <> flag_after")
+
+
 def failure_cutoff(txn: DataFrame, days: int = 7) -> Column:
     """Midnight ``days`` days before the newest calendar date of any row.
 

@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylake.operators import amendments as amend
-from paylake.operators import ingest, landing
+from paylake.operators import ingest, landing, silence, users
 from paylake.operators import logs as logops
 from paylake.operators import transactions as txnops
-from paylake.plans import active_users, jobs, log_rollup, tables, transaction_table, views
+from paylake.plans import active_users, jobs, log_rollup, tables, transaction_table, version_history, views
 from paylake.sources.files import list_files
 from paylake.sources.tables import read_table, spread, table_path
 from paylake.session import cut_lineage, work_path
@@ -112,6 +112,14 @@ def status_normalized_daily_summary(spark: SparkSession, base: str) -> DataFrame
     return txnops.status_normalized_daily_summary(_txn(spark, base))
 
 
+def weekly_user_retention(spark: SparkSession, base: str) -> DataFrame:
+    return users.weekly_user_retention(_txn(spark, base))
+
+
+def failed_payment_recovery(spark: SparkSession, base: str) -> DataFrame:
+    return users.failed_payment_recovery(_txn(spark, base))
+
+
 def rolling_active_users(spark: SparkSession, base: str) -> DataFrame:
     """Exact daily, weekly and monthly active users, from the users that a load stored."""
     store = _fresh(spark, "active_users")
@@ -134,6 +142,13 @@ def apply_transaction_amendments(spark: SparkSession, base: str) -> DataFrame:
     return amend.apply_transaction_amendments(_txn(spark, base), read_table(spark, base, "txn_amendments"))
 
 
+def transaction_version_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every version of each order, from a history recorded with all amendments."""
+    name = f"paylake_versions_{uuid.uuid4().hex}"
+    version_history.record_versions(spark, name, _txn(spark, base), read_table(spark, base, "txn_amendments"), _fresh(spark, "versions"))
+    return spark.table(name)
+
+
 def summary_changes_from_amendments(spark: SparkSession, base: str) -> DataFrame:
     return amend.summary_changes(_txn(spark, base), read_table(spark, base, "txn_amendments"))
 
@@ -173,6 +188,16 @@ def load_transaction_files(spark: SparkSession, base: str) -> DataFrame:
     return ingest.exclude_stored(first, _txn(spark, base)).withColumnsRenamed({"file_name": "path", "line_no": "record_no"})
 
 
+def anomaly_changes_after_load(spark: SparkSession, base: str) -> DataFrame:
+    """Anomaly flags that change when the raw CSV files are loaded into a copy of the table."""
+    root = _fresh(spark, "anomaly_changes")
+    tables.ensure_table(spark, root + "/table")
+    _txn(spark, base).write.mode("append").parquet(root + "/table")
+    files = spread(read_table(spark, base, "txn_files"))
+    jobs.load_files_and_compare_flags(spark, files, root + "/table", root + "/changes", root + "/outcomes")
+    return spark.read.parquet(root + "/changes")
+
+
 def refresh_daily_summary_after_load(spark: SparkSession, base: str) -> DataFrame:
     manifest, listing, landed, store = _load_inputs(spark, base)
     # The load materialises the rows it inserts once; the refresh reads that copy.
@@ -241,7 +266,7 @@ def log_key_inventory(spark: SparkSession, base: str) -> DataFrame:
 
 
 def conform_log_records(spark: SparkSession, base: str) -> DataFrame:
-    return logops.conform_log_records(_lines(spark, base))
+    return logops.conform_log_records(cut_lineage(logops.object_lines(_lines(spark, base))))
 
 
 def hourly_status_class_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -269,7 +294,7 @@ def slowest_server_errors(spark: SparkSession, base: str) -> DataFrame:
 
 
 def late_log_lines(spark: SparkSession, base: str) -> DataFrame:
-    return logops.late_log_lines(_records(spark, base, "timestamp"))
+    return logops.late_log_lines(cut_lineage(_records(spark, base, "timestamp")))
 
 
 def duplicate_log_requests(spark: SparkSession, base: str) -> DataFrame:
@@ -277,7 +302,7 @@ def duplicate_log_requests(spark: SparkSession, base: str) -> DataFrame:
 
 
 def hourly_error_metrics_by_request(spark: SparkSession, base: str) -> DataFrame:
-    return logops.hourly_error_metrics_by_request(_records(spark, base))
+    return logops.hourly_error_metrics_by_request(_records(spark, base, *logops.ROLLUP_COLUMNS, "request_id"))
 
 
 def error_metrics_by_host(spark: SparkSession, base: str) -> DataFrame:
@@ -304,6 +329,10 @@ def hourly_failures_and_errors(spark: SparkSession, base: str) -> DataFrame:
     return logops.hourly_failures_and_errors(_txn(spark, base), _records(spark, base, "timestamp", "status_code"))
 
 
+def silent_hours(spark: SparkSession, base: str) -> DataFrame:
+    return silence.silent_hours(cut_lineage(silence.active_hours(_txn(spark, base), _records(spark, base, "timestamp"))))
+
+
 def roll_up_log_files(spark: SparkSession, base: str) -> DataFrame:
     root = _fresh(spark, "log_rollup")
     files = spread(read_table(spark, base, "log_files"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from paylake.functions.parse import to_day
 from paylake.operators import ingest, landing
 from paylake.operators import logs as logops
-from paylake.operators.transactions import daily_transaction_summary
+from paylake.operators.transactions import anomaly_changes, daily_counts, daily_transaction_summary
 from paylake.plans.tables import TXN_COLUMNS, ensure_table
 from paylake.session import cut_lineage, prepare, work_path
 from paylake.sources.files import list_files
@@ -123,14 +123,27 @@ def load_transaction_files(spark: SparkSession, location: str, table_path: str,
     invalid file is refused whole; its reason goes to ``outcomes_path``. Orders
     that the table holds are skipped, so a rerun inserts nothing twice.
     """
+    return load_files(spark, read_archives(spark, location), table_path, outcomes_path)
+
+
+def load_files(spark: SparkSession, files: DataFrame, table_path: str, outcomes_path: str | None = None) -> dict:
+    """:func:`load_transaction_files` for files given as ``path, content``."""
     prepare(spark)
     store = ensure_table(spark, table_path)
-    files = read_archives(spark, location)
     records = stored_file_records(spark, files)
     verdicts = _checkpointed(spark, ingest.file_outcomes(files, records))
     return _append_accepted(spark, verdicts, records, store, table_path, outcomes_path)
 
 
+def load_files_and_compare_flags(spark: SparkSession, files: DataFrame, table_path: str, changes_path: str, outcomes_path: str | None = None) -> dict:
+    """:func:`load_files`, then write the daily anomaly flags that the new rows changed to ``changes_path``."""
+    before = _checkpointed(spark, daily_counts(ensure_table(spark, table_path)))
+    counts = load_files(spark, files, table_path, outcomes_path)
+    after = daily_counts(spark.read.parquet(table_path))
+    anomaly_changes(before, after).write.mode("overwrite").parquet(changes_path)
+    return counts
+
+
 def hourly_error_metrics(
     spark: SparkSession, lines: DataFrame, output_path: str, rejects_path: str | None = None, min_status: int = 500
 ) -> dict:

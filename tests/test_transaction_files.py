@@ -8,6 +8,7 @@ import pytest
 
 from paylake.operators import ingest
 from paylake.plans import catalog, jobs
+from paylake.sources.log_archives import read_archives
 from paylake.sources.tables import read_table
 from paylake.sources.transaction_files import csv_records, file_records
 
@@ -93,3 +94,18 @@ def test_loaded_rows_are_new(spark, sf_small):
     ids = [r.order_id for r in inserted.select("order_id").collect()]
     stored = {r.order_id for r in read_table(spark, sf_small, "txn_store").select("order_id").collect()}
     assert ids and len(ids) == len(set(ids)) and not stored & set(ids)
+
+
+def test_flags_that_a_load_changes(spark, scratch_dir):
+    source, table, changes = Path(scratch_dir, "landing"), scratch_dir + "/table", scratch_dir + "/changes"
+    write(source, a="\n".join([HEADER, row(1, note=LONG_NOTE)]))
+    jobs.load_transaction_files(spark, str(source), table)
+    # Four more failures the next day: 4 of a mean of 2.5. The first day's own flag stays.
+    later = [row(n, note=LONG_NOTE).replace("05-01", "05-02") for n in range(2, 6)]
+    write(source, b="\n".join([HEADER, *later]))
+    files = read_archives(spark, str(source))
+    assert jobs.load_files_and_compare_flags(spark, files, table, changes)["rows_inserted"] == 4
+    found = [(r.transaction_date.day, *tuple(r)[1:]) for r in spark.read.parquet(changes).collect()]
+    assert found == [(2, "failed", 0, 4, "NORMAL", "HIGH_ANOMALY")]
+    assert jobs.load_files_and_compare_flags(spark, files, table, changes)["rows_inserted"] == 0
+    assert spark.read.parquet(changes).count() == 0
