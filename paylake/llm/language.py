@@ -180,7 +180,9 @@ def detect(text: Column, model, switch: float = SWITCH) -> Column:
     """Struct column ``(lang, score, spans)`` of a text column; ``model`` is a broadcast :class:`Model`.
 
     ``lang`` is ``und`` for a text that is null or has no letters, and null
-    when nothing was learned. Spans cover the text, by code points.
+    when nothing was learned. Spans cover the text, by code points. Texts are
+    labelled once, also where a filter reads the result: Spark repeats
+    functions for filters, unless they are said to be nondeterministic.
     """
     made = []
 
@@ -195,7 +197,7 @@ def detect(text: Column, model, switch: float = SWITCH) -> Column:
         columns = [pa.array(langs, pa.string()), pa.array(scores, pa.float64()), pa.array(spans, _SPANS_TYPE)]
         return pa.StructArray.from_arrays(columns, ["lang", "score", "spans"])
 
-    return label(text)
+    return label.asNondeterministic()(text)
 
 
 def identify_languages(docs: DataFrame, labelled: DataFrame, text: str = "text", key: str = "doc_id", lang: str = "lang") -> DataFrame:

@@ -71,3 +71,9 @@ def test_nothing_learned_rejects_only_texts_without_letters(spark):
     ids = {r.doc_id for r in kept.collect()}
     assert kept.columns == docs.columns and {0, 1, 2, 3, 19, 20}.isdisjoint(ids) and {4, 12, 14, None} <= ids
     assert language.identify_languages(documents(spark, []), documents(spark, [])).count() == 0
+
+
+def test_texts_are_labelled_once(spark):
+    docs = spark.createDataFrame([(1, "the cat sat", "en"), (2, "und die Katze", "de")], "doc_id long, text string, lang string")
+    for found in (language.label_languages(docs), language.identify_languages(docs, docs)):
+        assert found._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
