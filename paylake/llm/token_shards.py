@@ -15,10 +15,8 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +25,6 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
 from paylake.session import cut_lineage
 
@@ -36,6 +33,8 @@ BLOCK_TOKENS = 1 << 20
 FREQUENT = 16
 #: Chunks of text whose ids a task remembers, and the length up to which it does.
 REMEMBERED, LONGEST = 400_000, 40
+#: Rules of at most so many ids are expanded once for a whole block, which bounds the memory that takes.
+SHORT_RULE = 64
 END_ID = 0
 #: Most blocks whose places are broadcast, at about 50 bytes each, so that the blocks aren't shuffled.
 MAX_BROADCAST_BLOCKS = 1_000_000
@@ -59,6 +58,31 @@ _CHUNKS = regex.compile(
 _ASCII_CHUNKS = re.compile(r"'(?:s|t|re|ve|m|ll|d)| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+", re.ASCII)
 
 
+def _byte_letters() -> dict[int, str]:
+    """The letter that stands for each byte in the vocabulary of byte-level BPE."""
+    shown = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    hidden = (byte for byte in range(256) if byte not in shown)
+    return {byte: chr(byte) for byte in shown} | {byte: chr(256 + i) for i, byte in enumerate(hidden)}
+
+
+_BYTE_LETTERS = _byte_letters()
+
+
+class _ChunkIds(dict[str, bytes]):
+    """The packed ids of chunks. The library's model is asked for those of a new chunk."""
+
+    def __init__(self, library: Tokenizer):
+        super().__init__()
+        self.model = library.model
+
+    def __missing__(self, chunk: str) -> bytes:
+        letters = chunk.encode().decode("latin-1").translate(_BYTE_LETTERS)
+        ids = array("I", [token.id for token in self.model.tokenize(letters)]).tobytes()
+        if len(chunk) <= LONGEST:
+            self[chunk] = ids
+        return ids
+
+
 class ByteEncoder:
     """Encodes texts like the tokenizer does, remembering the chunks it has met."""
 
@@ -67,37 +91,20 @@ class ByteEncoder:
         self.library = Tokenizer.from_str(tokenizer)
         self.special = [token.content for token in self.library.get_added_tokens_decoder().values()]
         self.terminals = self.library.get_vocab_size()
-        self.chunks = Tokenizer.from_str(tokenizer)
-        self.chunks.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)  # chunks are split already
-        self.forget()
-
-    def forget(self) -> None:
-        """Start with no chunks. ``numbers`` gives each new chunk the place of its ids in ``packed``."""
-        self.numbers: defaultdict[str, int] = defaultdict(count().__next__)
-        self.packed: list[bytes] = []
+        self.chunks = _ChunkIds(self.library)
 
-    @staticmethod
-    def _pack(library: Tokenizer, texts: list[str]) -> list[bytes]:
-        return [array("I", x.ids).tobytes() for x in library.encode_batch_fast(texts, add_special_tokens=False)]
+    def _encode(self, text: str | None) -> bytes:
+        if not text:
+            return b""
+        if self.library.normalizer or any(special in text for special in self.special):
+            return array("I", self.library.encode(text, add_special_tokens=False).ids).tobytes()
+        chunks = (_ASCII_CHUNKS if text.isascii() else _CHUNKS).findall(text)
+        return b"".join(map(self.chunks.__getitem__, chunks))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        if len(self.packed) > REMEMBERED:
-            self.forget()
-        whole = [i for i, text in enumerate(texts) if text and any(s in text for s in self.special)]
-        chunks = [(_ASCII_CHUNKS if text.isascii() else _CHUNKS).findall(text) if text else [] for text in texts]
-        for i in whole:
-            chunks[i] = []
-        numbered = [list(map(self.numbers.__getitem__, of)) for of in chunks]
-        met = max((max(of) for of in numbered if of), default=-1) + 1
-        new = list(islice(reversed(self.numbers), max(0, met - len(self.packed))))[::-1]
-        self.packed += self._pack(self.chunks, new)
-        out = [b"".join(map(self.packed.__getitem__, of)) for of in numbered]
-        for chunk in new:
-            if len(chunk) > LONGEST:
-                self.packed[self.numbers.pop(chunk)] = b""
-        for i, packed in zip(whole, self._pack(self.library, [texts[i] for i in whole])):
-            out[i] = packed
-        return out
+        if len(self.chunks) > REMEMBERED:
+            self.chunks.clear()
+        return [self._encode(text) for text in texts]
 
 
 @lru_cache(maxsize=1)
@@ -152,12 +159,12 @@ def compress(ids: np.ndarray, sizes: np.ndarray, terminals: int) -> tuple[np.nda
         if not len(frequent):
             break
         frequent = frequent[np.argsort(-counts[frequent], kind="stable")]
-        ranks = np.full(len(counts), -1)
+        ranks = np.full(len(counts), -1, np.int32)
         ranks[frequent] = np.arange(len(frequent))
-        ranks = np.repeat(ranks, counts)
-        places, ranks = places[ranks >= 0], ranks[ranks >= 0]
-        order = np.argsort(places)
-        places, ranks = places[order], ranks[order]
+        by_place = np.full(len(symbols), -1, np.int32)
+        by_place[places] = np.repeat(ranks, counts)
+        places = np.flatnonzero(by_place >= 0)
+        ranks = by_place[places]
         chosen = _taken(places, ranks)
         taken = places[chosen]
         used = np.bincount(ranks[chosen], minlength=len(frequent)) > 0
@@ -174,25 +181,45 @@ def compress(ids: np.ndarray, sizes: np.ndarray, terminals: int) -> tuple[np.nda
         new = taken - np.arange(len(taken))
         begins[new] = True
         begins[new[new > 0] - 1] = True
-    lengths = np.ones(terminals + len(rules), np.int64)
-    for i, (left, right) in enumerate(rules.tolist()):
-        lengths[terminals + i] = lengths[left] + lengths[right]
-    return rules, lengths[terminals:], symbols, np.diff(ends, prepend=0)
+    lengths = [1] * terminals
+    for left, right in rules.tolist():
+        lengths.append(lengths[left] + lengths[right])
+    return rules, np.array(lengths[terminals:], np.int64), symbols, np.diff(ends, prepend=0)
+
+
+def _replace(symbols: np.ndarray, made: np.ndarray, rules: np.ndarray, terminals: int) -> np.ndarray:
+    """``symbols`` with the pair of its rule in place of each one that is marked in ``made``."""
+    at = np.cumsum(1 + made) - 1 - made
+    out = np.empty(len(symbols) + made.sum(), np.int64)
+    out[at[~made]] = symbols[~made]
+    pairs = rules[symbols[made] - terminals]
+    out[at[made]], out[at[made] + 1] = pairs[:, 0], pairs[:, 1]
+    return out
 
 
 def expand(symbols: np.ndarray, rules: np.ndarray, terminals: int) -> np.ndarray:
     """The ids that symbols stand for."""
     symbols = symbols.astype(np.int64)
     while (made := symbols >= terminals).any():
-        at = np.cumsum(1 + made) - 1 - made
-        out = np.empty(len(symbols) + made.sum(), np.int64)
-        out[at[~made]] = symbols[~made]
-        pairs = rules[symbols[made] - terminals]
-        out[at[made]], out[at[made] + 1] = pairs[:, 0], pairs[:, 1]
-        symbols = out
+        symbols = _replace(symbols, made, rules, terminals)
     return symbols.astype(np.uint32)
 
 
+def expand_all(symbols: np.ndarray, rules: np.ndarray, lengths: np.ndarray, terminals: int) -> np.ndarray:
+    """Like :func:`expand`, for many symbols: each short rule is expanded once and copied to where it's used."""
+    symbols = symbols.astype(np.int64)
+    sizes = np.concatenate([np.ones(terminals, np.int64), lengths])
+    while (long := sizes[symbols] > SHORT_RULE).any():
+        symbols = _replace(symbols, long, rules, terminals)
+    short = np.flatnonzero(sizes <= SHORT_RULE)
+    ids = expand(short, rules, terminals)
+    starts = np.zeros(len(sizes), np.int64)
+    starts[short] = np.cumsum(sizes[short]) - sizes[short]
+    sizes = sizes[symbols]
+    ends = np.cumsum(sizes)
+    return ids[np.repeat(starts[symbols] - ends + sizes, sizes) + np.arange(sizes.sum())]
+
+
 def _numbers(packed: bytes) -> np.ndarray:
     return np.frombuffer(packed, np.uint32)
 
@@ -247,7 +274,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, text: str = "t
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in batch.to_pylist():
-            ids = expand(_numbers(block["symbols"]), _numbers(block["rules"]).reshape(-1, 2).astype(np.int64), block["terminals"])
+            rules = _numbers(block["rules"]).reshape(-1, 2).astype(np.int64)
+            ids = expand_all(_numbers(block["symbols"]), rules, _numbers(block["lengths"]), block["terminals"])
             ends = np.cumsum(block["doc_tokens"])
             starts = ends - block["doc_tokens"]
             texts = [ids[a:b].tobytes() for a, b in zip(starts.tolist(), ends.tolist())]
@@ -273,5 +301,5 @@ def read_token_files(spark: SparkSession, path: str, key: str = "doc_id") -> Dat
     starts = cut_lineage(starts)
     if starts.count() <= MAX_BROADCAST_BLOCKS:
         starts = F.broadcast(starts)
-    located = blocks.join(starts, ["shard", "block"]).select("start", "doc_ids", "doc_tokens", "rules", "symbols", "terminals")
+    located = blocks.join(starts, ["shard", "block"]).select("start", "doc_ids", "doc_tokens", "rules", "lengths", "symbols", "terminals")
     return located.mapInArrow(_unpack, "id bigint, start bigint, ids binary").withColumnRenamed("id", key)

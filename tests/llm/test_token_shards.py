@@ -1,3 +1,4 @@
+import json
 import os
 import random
 
@@ -50,6 +51,34 @@ def test_no_frequent_pair_remains():
     assert np.unique(symbols[:-1] * 10**6 + symbols[1:], return_counts=True)[1].max() < shards.FREQUENT
 
 
+@pytest.mark.parametrize("kinds", [1, 3, 50])
+def test_whole_blocks_expand_each_rule_once(kinds, monkeypatch):
+    """Long runs and copied passages make rules longer than those that are expanded once."""
+    passage = np.random.default_rng(kinds).integers(0, kinds, 700)
+    ids = np.tile(passage, 40).astype(np.uint32)
+    rules, lengths, symbols, _ = shards.compress(ids, np.array([0, len(ids), 0]), 50)
+    assert lengths.max() > shards.SHORT_RULE
+    expanded, expand = [], shards.expand
+    monkeypatch.setattr(shards, "expand", lambda symbols, *rest: expanded.append(symbols) or expand(symbols, *rest))
+    found = shards.expand_all(symbols, rules, lengths, 50)
+    assert found.dtype == np.uint32 and (found == ids).all()
+    assert len(expanded) == 1 and len(np.unique(expanded[0])) == len(expanded[0]) <= 50 + len(rules)
+    assert len(shards.expand_all(symbols[:0], rules[:0], lengths[:0], 50)) == 0
+
+
+def test_keeps_to_the_normalizer(tokenizer):
+    lower = json.dumps(json.loads(tokenizer) | {"normalizer": {"type": "Lowercase"}})
+    packed = shards.ByteEncoder(lower).encode(["One TWO"])[0]
+    assert np.frombuffer(packed, np.uint32).tolist() == Tokenizer.from_str(tokenizer).encode("one two").ids
+
+
+def test_new_chunks_are_encoded_once(tokenizer):
+    encoder = shards.ByteEncoder(tokenizer)
+    first = encoder.encode(["one two", " two three"])
+    encoder.chunks.model = None  # all chunks are known now
+    assert encoder.encode(["one two", " two three"]) == first
+
+
 @pytest.mark.parametrize("source", ["small", "odd"])
 def test_files_hold_all_ids_in_order(spark, sf_small, scratch_dir, tokenizer, monkeypatch, source):
     monkeypatch.setattr(shards, "BLOCK_TOKENS", 5000)
