@@ -20,6 +20,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -33,6 +34,8 @@ BLOCK_TOKENS = 1 << 20
 FREQUENT = 16
 #: Chunks of text whose ids a task remembers, and the length up to which it does.
 REMEMBERED, LONGEST = 400_000, 40
+#: Texts are encoded together up to about so many bytes.
+PART_BYTES = 4 << 20
 #: Rules of at most so many ids are expanded once for a whole block, which bounds the memory that takes.
 SHORT_RULE = 64
 END_ID = 0
@@ -49,7 +52,7 @@ _BLOCK_COLUMNS = (
     "doc_symbols array<bigint>, rules binary, lengths binary, symbols binary, terminals int"
 )
 
-_WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Byte-level BPE merges nothing across these parts: English endings, letters, digits, other characters, white space.
 _CHUNKS = regex.compile(
     rf"'(?:s|t|re|ve|m|ll|d)| ?\p{{L}}+| ?\p{{N}}+| ?[^{_WHITE}\p{{L}}\p{{N}}]+|[{_WHITE}]+(?![^{_WHITE}])|[{_WHITE}]+"
@@ -57,6 +60,9 @@ _CHUNKS = regex.compile(
 #: The same parts of texts that hold nothing but ASCII characters, found in half the time.
 _ASCII_CHUNKS = re.compile(r"'(?:s|t|re|ve|m|ll|d)| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+", re.ASCII)
 
+#: Every space begins a chunk, but for those between other white space, or between that and the end.
+_INNER_SPACE = f"[{_WHITE}] ([{_WHITE}]|$)"
+
 
 def _byte_letters() -> dict[int, str]:
     """The letter that stands for each byte in the vocabulary of byte-level BPE."""
@@ -68,20 +74,45 @@ def _byte_letters() -> dict[int, str]:
 _BYTE_LETTERS = _byte_letters()
 
 
+def _sizes(packed: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(len, packed), np.int64, len(packed)) // 4
+
+
+def _split(text: str) -> list[str]:
+    return (_ASCII_CHUNKS if text.isascii() else _CHUNKS).findall(text)
+
+
 class _ChunkIds(dict[str, bytes]):
     """The packed ids of chunks. The library's model is asked for those of a new chunk."""
 
     def __init__(self, library: Tokenizer):
         super().__init__()
         self.model = library.model
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, chunk: str) -> bytes:
-        letters = chunk.encode().decode("latin-1").translate(_BYTE_LETTERS)
-        ids = array("I", [token.id for token in self.model.tokenize(letters)]).tobytes()
+        ids = self.older.get(chunk)
+        if ids is None:
+            letters = chunk.encode().decode("latin-1").translate(_BYTE_LETTERS)
+            ids = array("I", [token.id for token in self.model.tokenize(letters)]).tobytes()
         if len(chunk) <= LONGEST:
             self[chunk] = ids
         return ids
 
+    def forget(self) -> None:
+        """Drop the chunks that weren't met since the last call."""
+        self.older = dict(self)
+        self.clear()
+
+    def of(self, text: str) -> bytes:
+        return b"".join(map(self.__getitem__, _split(text)))
+
+
+def _copied(ids: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Runs of ``ids``, one after another."""
+    ends = np.cumsum(sizes)
+    return ids[np.repeat(starts - ends + sizes, sizes) + np.arange(sizes.sum())]
+
 
 class ByteEncoder:
     """Encodes texts like the tokenizer does, remembering the chunks it has met."""
@@ -93,18 +124,58 @@ class ByteEncoder:
         self.terminals = self.library.get_vocab_size()
         self.chunks = _ChunkIds(self.library)
 
-    def _encode(self, text: str | None) -> bytes:
-        if not text:
-            return b""
+    def _encode(self, text: str) -> bytes:
         if self.library.normalizer or any(special in text for special in self.special):
             return array("I", self.library.encode(text, add_special_tokens=False).ids).tobytes()
-        chunks = (_ASCII_CHUNKS if text.isascii() else _CHUNKS).findall(text)
-        return b"".join(map(self.chunks.__getitem__, chunks))
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        if len(self.chunks) > REMEMBERED:
-            self.chunks.clear()
-        return [self._encode(text) for text in texts]
+        return self.chunks.of(text)
+
+    def _undivided(self, texts: pa.Array) -> pa.Array:
+        """Which texts can't be encoded word by word."""
+        if self.library.normalizer:
+            return pa.repeat(True, len(texts))
+        found = pc.match_substring_regex(texts, _INNER_SPACE)
+        for special in self.special:
+            found = pc.or_(found, pc.match_substring(texts, special))
+        return found
+
+    def _word_ids(self, words: pa.Array) -> tuple[bytes, np.ndarray]:
+        """The ids of words that follow a space and don't begin with white space, and how many each has."""
+        if not len(words):
+            return b"", np.zeros(0, np.int64)
+        chunks = _split(" " + pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), " ")[0].as_py())
+        packed = [self.chunks[chunk] for chunk in chunks]
+        begins = np.fromiter((chunk[0] == " " for chunk in chunks), bool, len(chunks))
+        return b"".join(packed), np.add.reduceat(_sizes(packed), np.flatnonzero(begins))
+
+    def encode(self, texts: pa.Array | list[str | None]) -> list[bytes]:
+        """The packed ids of each text. A word that occurs in many places is looked up once."""
+        if len(self.chunks) > REMEMBERED // 2:
+            self.chunks.forget()
+        if not len(texts):
+            return []
+        texts = pc.fill_null(texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string()), "")
+        undivided = self._undivided(texts)
+        split = pc.split_pattern(pc.if_else(undivided, "", texts), " ")
+        bounds = split.offsets.to_numpy()
+        begins = pc.if_else(undivided, texts, split.values.take(pa.array(bounds[:-1])))  # no space stands before these
+        coded = split.values.dictionary_encode()
+        words = coded.dictionary
+
+        white = pc.match_substring_regex(words, f"^([{_WHITE}]|$)").to_numpy(zero_copy_only=False)
+        kinds = np.where(white, 2, ~pc.string_is_ascii(words).to_numpy(zero_copy_only=False))
+        ascii_words, others, white_words = (words.filter(pa.array(kinds == kind)) for kind in range(3))
+        single = [self.chunks.of(" " + word) for word in white_words.to_pylist()] + [self._encode(text) for text in begins.to_pylist()]
+        packed, sizes = zip(self._word_ids(ascii_words), self._word_ids(others), (b"".join(single), _sizes(single)))
+        sizes = np.concatenate(sizes)
+        starts = np.cumsum(sizes) - sizes
+
+        places = np.empty(len(words), np.int64)
+        places[np.argsort(kinds, kind="stable")] = np.arange(len(words))
+        used = places[coded.indices.to_numpy()]
+        used[bounds[:-1]] = np.arange(len(words), len(sizes))
+        ids = _copied(_numbers(b"".join(packed)), starts[used], sizes[used])
+        ends = np.cumsum(sizes[used])[bounds[1:] - 1].tolist()
+        return [ids[a:b].tobytes() for a, b in zip([0, *ends], ends)]
 
 
 @lru_cache(maxsize=1)
@@ -112,10 +183,9 @@ def _encoder(tokenizer: str) -> ByteEncoder:
     return ByteEncoder(tokenizer)
 
 
-def _sorted_pairs(symbols: np.ndarray, places: np.ndarray, base: int) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs that begin at ``places`` as sorted numbers ``left * base + right``, and the place of each."""
-    pairs = symbols[places] * base + symbols[places + 1]
-    bits = len(symbols).bit_length()
+def _sorted_pairs(pairs: np.ndarray, places: np.ndarray, base: int) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs as sorted numbers ``left * base + right``, and the place of each."""
+    bits = int(places.max(initial=0)).bit_length()
     if (base * base).bit_length() + bits > 63:
         order = np.argsort(pairs, kind="stable")
         return pairs[order], places[order]
@@ -123,18 +193,19 @@ def _sorted_pairs(symbols: np.ndarray, places: np.ndarray, base: int) -> tuple[n
     return both >> bits, both & ((1 << bits) - 1)
 
 
-def _taken(places: np.ndarray, ranks: np.ndarray) -> np.ndarray:
-    """Which of the frequent pairs at ``places`` are replaced.
+def _taken(joined: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """Which of the frequent pairs are replaced; ``joined`` tells whether each overlaps the next one.
 
     Those that overlap no more frequent pair; in a run of equal ones, every other is.
     """
-    joined = np.diff(places, prepend=-2) == 1
-    before = np.where(joined, np.roll(ranks, 1), len(places))
-    after = np.where(np.append(joined[1:], False), np.roll(ranks, -1), len(places))
-    number = np.arange(len(places))
-    first = np.maximum.accumulate(np.where(joined & (ranks == before), 0, number))
-    place = number - first
-    return (ranks <= before) & (ranks <= after) & (place % 2 == 0) & ((place > 0) | (ranks < before))
+    taken = np.ones(len(ranks), bool)
+    taken[1:] = ~joined | (ranks[1:] <= ranks[:-1])
+    taken[:-1] &= ~joined | (ranks[:-1] <= ranks[1:])
+    repeats = np.flatnonzero(joined & (ranks[1:] == ranks[:-1])) + 1
+    number = np.arange(len(repeats))
+    first = np.maximum.accumulate(np.where(np.diff(repeats, prepend=-1) == 1, 0, number))
+    taken[repeats[(number - first) % 2 == 0]] = False
+    return taken
 
 
 def compress(ids: np.ndarray, sizes: np.ndarray, terminals: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -143,44 +214,43 @@ def compress(ids: np.ndarray, sizes: np.ndarray, terminals: int) -> tuple[np.nda
     Rule ``i`` is the pair that symbol ``terminals + i`` stands for. No pair
     reaches over the end of a document. A pair that was rare once stays so, so
     after the first round only pairs with a new symbol are counted, and those
-    that had to give way to others.
+    that had to give way to others. Symbols keep their places until the end,
+    linked to their neighbours, so that a round takes as long as it has pairs.
     """
-    symbols, ends = ids.astype(np.int64), np.cumsum(sizes, dtype=np.int64)
+    symbols, ends, none = ids.astype(np.int64), np.cumsum(sizes, dtype=np.int64), len(ids)
+    after, before = np.arange(1, none + 2), np.arange(-1, none)
+    after[ends[ends > 0] - 1] = before[ends] = before[0] = none
     rules = np.zeros((0, 2), np.int64)
-    begins = np.ones(len(symbols), bool)  # where a pair begins that may be frequent
+    kept = np.ones(none, bool)
+    begins = after <= none - 1  # where a pair begins that may be frequent
     while True:
-        begins[ends[ends > 0] - 1] = False
         places = np.flatnonzero(begins)
         base = terminals + len(rules)
-        pairs, places = _sorted_pairs(symbols, places, base)
-        starts = np.flatnonzero(np.diff(pairs, prepend=-1))
+        pairs, places = _sorted_pairs(symbols[places] * base + symbols[after[places]], places, base)
+        starts = np.flatnonzero(np.append(True, pairs[1:] != pairs[:-1]))
         counts = np.diff(starts, append=len(pairs))
         frequent = np.flatnonzero(counts >= FREQUENT)
         if not len(frequent):
             break
         frequent = frequent[np.argsort(-counts[frequent], kind="stable")]
-        ranks = np.full(len(counts), -1, np.int32)
-        ranks[frequent] = np.arange(len(frequent))
-        by_place = np.full(len(symbols), -1, np.int32)
-        by_place[places] = np.repeat(ranks, counts)
-        places = np.flatnonzero(by_place >= 0)
-        ranks = by_place[places]
-        chosen = _taken(places, ranks)
-        taken = places[chosen]
-        used = np.bincount(ranks[chosen], minlength=len(frequent)) > 0
-        symbols[taken] = base + (np.cumsum(used) - 1)[ranks[chosen]]
+        ranks = np.repeat(np.arange(len(frequent)), counts[frequent])
+        by_place = np.sort(_copied(places, starts[frequent], counts[frequent]) << 32 | ranks)
+        places, ranks = by_place >> 32, by_place & 0xFFFFFFFF
+        chosen = _taken(after[places[:-1]] == places[1:], ranks)
+        taken, ranks = places[chosen], ranks[chosen]
+        used = np.bincount(ranks, minlength=len(frequent)) > 0
+        symbols[taken] = base + (np.cumsum(used) - 1)[ranks]
         made = pairs[starts[frequent[used]]]
         rules = np.concatenate([rules, np.stack([made // base, made % base], axis=1)])
 
-        kept = np.ones(len(symbols), bool)
-        kept[taken + 1] = False
+        gone = after[taken]
+        kept[gone] = False
+        after[taken] = after[gone]
+        before[after[taken]] = taken
         begins[:] = False
-        begins[places] = True
-        symbols, begins = symbols[kept], begins[kept]
-        ends -= np.searchsorted(taken, ends)
-        new = taken - np.arange(len(taken))
-        begins[new] = True
-        begins[new[new > 0] - 1] = True
+        begins[places] = begins[before[taken]] = True
+        begins[gone] = begins[taken[after[taken] == none]] = begins[none] = False
+    symbols, ends = symbols[kept], np.append(0, np.cumsum(kept))[ends]
     lengths = [1] * terminals
     for left, right in rules.tolist():
         lengths.append(lengths[left] + lengths[right])
@@ -215,9 +285,7 @@ def expand_all(symbols: np.ndarray, rules: np.ndarray, lengths: np.ndarray, term
     ids = expand(short, rules, terminals)
     starts = np.zeros(len(sizes), np.int64)
     starts[short] = np.cumsum(sizes[short]) - sizes[short]
-    sizes = sizes[symbols]
-    ends = np.cumsum(sizes)
-    return ids[np.repeat(starts[symbols] - ends + sizes, sizes) + np.arange(sizes.sum())]
+    return _copied(ids, starts[symbols], sizes[symbols])
 
 
 def _numbers(packed: bytes) -> np.ndarray:
@@ -234,6 +302,14 @@ def ids_between(block: dict, start: int, stop: int) -> np.ndarray:
     return expand(symbols[first : last + 1], rules, block["terminals"])[skipped : skipped + max(0, stop - start)]
 
 
+def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows in runs of about ``PART_BYTES`` of text, which bounds the memory that encoding them takes."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False)
+    runs = np.cumsum(sizes, dtype=np.int64) // PART_BYTES
+    cuts = [0, *(np.flatnonzero(np.diff(runs)) + 1).tolist(), batch.num_rows]
+    return (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:]))
+
+
 def _block(encoder: ByteEncoder, number: int, keys: list[int | None], docs: list[bytes]) -> pa.RecordBatch:
     tokens = np.array([len(x) // 4 for x in docs], np.int64)
     rules, lengths, symbols, sizes = compress(_numbers(b"".join(docs)), tokens, encoder.terminals)
@@ -254,9 +330,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, text: str = "t
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, number, keys, packed, waiting = _encoder(tokenizer), 0, [], [], 0
         for batch in batches:
-            for i in range(0, batch.num_rows, 256):
-                part = batch.slice(i, 256)
-                for doc, ids in zip(part.column(0).to_pylist(), encoder.encode(part.column(1).to_pylist())):
+            for part in _parts(batch):
+                for doc, ids in zip(part.column(0).to_pylist(), encoder.encode(part.column(1))):
                     keys.append(doc)
                     packed.append(ids + end)
                     waiting += len(ids) // 4 + 1

@@ -79,6 +79,27 @@ def test_new_chunks_are_encoded_once(tokenizer):
     assert encoder.encode(["one two", " two three"]) == first
 
 
+def test_words_that_occur_often_are_looked_up_once(tokenizer):
+    encoder, asked = shards.ByteEncoder(tokenizer), []
+
+    class Noted(type(encoder.chunks)):
+        def __getitem__(self, chunk):
+            asked.append(chunk)
+            return super().__getitem__(chunk)
+
+    encoder.chunks = Noted(encoder.library)
+    encoder.encode(["one two, two é two"] * 50)
+    assert (asked.count(" two"), asked.count(" é")) == (2, 1)  # "two," and "two"
+
+
+def test_chunks_in_use_are_not_forgotten(tokenizer, monkeypatch):
+    encoder = shards.ByteEncoder(tokenizer)
+    first = encoder.encode(["one two"])
+    monkeypatch.setattr(shards, "REMEMBERED", 0)
+    encoder.chunks.model = None  # all chunks are known now
+    assert [encoder.encode(["one two"]) for _ in range(3)] == [first] * 3
+
+
 @pytest.mark.parametrize("source", ["small", "odd"])
 def test_files_hold_all_ids_in_order(spark, sf_small, scratch_dir, tokenizer, monkeypatch, source):
     monkeypatch.setattr(shards, "BLOCK_TOKENS", 5000)
